@@ -28,7 +28,7 @@ def title_case(c: str | Column) -> Column:
     capped = F.transform(
         chars,
         lambda ch, i: F.when(
-            (i == 0) | F.element_at(chars, i).rlike(WORD_BREAK), F.upper(ch)
+            (i == 0) | F.try_element_at(chars, i).rlike(WORD_BREAK), F.upper(ch)
         ).otherwise(ch),
     )
     return F.when(col_of(c).isNotNull(), F.array_join(capped, ""))

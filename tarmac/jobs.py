@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import analyses, gold, silver, summaries
+from tarmac.operators import analyses, approx, audits, enrich, gold, insights, integrity, sampling, silver, summaries
 from tarmac.sources.raw import Tables
 
 
@@ -216,3 +216,160 @@ def holiday_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_volume_vs_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return summaries.category_volume_vs_revenue(t.raw_transactions, t.raw_products)
+
+
+# Key checks and quarantine ------------------------------------------------
+
+def _raw(t: Tables) -> dict[str, DataFrame]:
+    return {
+        "raw_customers": t.raw_customers,
+        "raw_products": t.raw_products,
+        "raw_flights": t.raw_flights,
+        "raw_events": t.raw_events,
+        "raw_transactions": t.raw_transactions,
+    }
+
+
+def _silver(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return silver.silver_tables(_raw(_tables(spark, tables_dir)))
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_primary_keys(_silver(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_silver(spark, tables_dir))
+
+
+def raw_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.raw_quarantine(_raw(_tables(spark, tables_dir)))
+
+
+# Table rules --------------------------------------------------------------
+
+def cost_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return enrich.cost_catalog(silver.dim_products(t.raw_products), t.cost_ratios)
+
+
+def product_cost_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return enrich.product_cost_backfill(silver.dim_products(t.raw_products), t.cost_ratios)
+
+
+def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures numbered F-000001.. in departure order (unknown times last)."""
+    from pyspark.sql import functions as F
+
+    flights = silver.dim_flights(_tables(spark, tables_dir).raw_flights).select("flight_id", "departure_timestamp")
+    order = [F.col("departure_timestamp").asc_nulls_last(), F.col("flight_id").asc_nulls_last()]
+    return enrich.assign_surrogate_keys(flights, order, "F-", 6)
+
+
+def expand_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.expand_schedule(_tables(spark, tables_dir).routes)
+
+
+def tag_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return enrich.tag_events(silver.fact_transactions(t.raw_transactions), silver.dim_events(t.raw_events))
+
+
+def apply_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return enrich.apply_promotions(
+        silver.fact_transactions(t.raw_transactions), silver.dim_products(t.raw_products), t.promos
+    )
+
+
+def segment_preference_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return sampling.segment_preference_weights(t.category_prefs, t.cost_ratios)
+
+
+WEIGHTED_ASSIGN_SEED = 42
+
+
+def weighted_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    weights = sampling.segment_preference_weights(t.category_prefs, t.cost_ratios)
+    customers = silver.dim_customers(t.raw_customers)
+    return sampling.weighted_assign(customers, weights, "nationality", "customer_id", WEIGHTED_ASSIGN_SEED)
+
+
+# Audits -------------------------------------------------------------------
+
+def promo_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return audits.promo_pricing_audit(
+        silver.fact_transactions(t.raw_transactions), silver.dim_products(t.raw_products), t.promos
+    )
+
+
+def event_tag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return audits.event_tag_audit(silver.fact_transactions(t.raw_transactions), silver.dim_events(t.raw_events))
+
+
+def schedule_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return audits.schedule_reconciliation(t.routes, silver.dim_flights(t.raw_flights))
+
+
+def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_line_report(_tables(spark, tables_dir).raw_transactions)
+
+
+def raw_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.raw_duplicate_lines(_tables(spark, tables_dir).raw_transactions)
+
+
+# Business questions -------------------------------------------------------
+
+def holiday_revenue_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, _, products, _ = _star(spark, tables_dir)
+    return insights.holiday_revenue_drivers(fact, products)
+
+
+def category_profit_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, _, products, _ = _star(spark, tables_dir)
+    return insights.category_profit_tradeoff(fact, products)
+
+
+def delay_basket_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, flights, _, _ = _star(spark, tables_dir)
+    return insights.delay_basket_effect(fact, flights)
+
+
+def nationality_category_preference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, customers, _, products, _ = _star(spark, tables_dir)
+    return insights.nationality_category_preference(fact, customers, products)
+
+
+def promotion_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return insights.promotion_uplift(
+        silver.fact_transactions(t.raw_transactions), silver.dim_products(t.raw_products), t.promos
+    )
+
+
+def unscanned_customer_behaviour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, customers, _, products, _ = _star(spark, tables_dir)
+    return insights.unscanned_customer_behaviour(fact, customers, products)
+
+
+# Approximate reports ------------------------------------------------------
+
+def approx_daily_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_baskets(silver.fact_transactions(_tables(spark, tables_dir).raw_transactions))
+
+
+def approx_profitability_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, customers, flights, products, _ = _star(spark, tables_dir)
+    return approx.approx_profitability_medians(fact, products, customers, flights)
+
+
+def approx_segment_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, customers, flights, _, _ = _star(spark, tables_dir)
+    return approx.approx_segment_reach(fact, customers, flights)

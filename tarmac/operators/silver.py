@@ -118,7 +118,8 @@ def dim_events(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def passes_fact_gates(df: DataFrame) -> Column:
+def passes_fact_gates() -> Column:
+    """Quality gates a raw sale line must pass to enter the fact."""
     return F.col("tx_id").isNotNull() & (F.col("net_amount") >= 0)
 
 
@@ -172,7 +173,7 @@ def fact_columns(df: DataFrame, strict: bool = False) -> DataFrame:
 
 def fact_transactions(raw_transactions: DataFrame, strict: bool = False) -> DataFrame:
     """Clean sale lines, keeping the latest valid version of each basket line."""
-    valid = raw_transactions.filter(passes_fact_gates(raw_transactions))
+    valid = raw_transactions.filter(passes_fact_gates())
     survivors = keep_first(valid, ["tx_id", "line_no"], latest_version_order(raw_transactions.columns))
     return fact_columns(survivors, strict)
 
