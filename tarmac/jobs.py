@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import analyses, approx, audits, enrich, gold, insights, integrity, sampling, silver, summaries
+from tarmac.plans import merge, refresh
+from tarmac.plans import tables as tables_plan
+from tarmac.session import new_work_dir
+from tarmac.sources import catalog
 from tarmac.sources.raw import Tables
 
 
@@ -373,3 +377,51 @@ def approx_profitability_medians(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_segment_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact, customers, flights, _, _ = _star(spark, tables_dir)
     return approx.approx_segment_reach(fact, customers, flights)
+
+
+# Layer refreshes, stores and exports ---------------------------------------
+# These jobs write tables; they keep them in a fresh folder under the
+# cluster's shared folder (spark.checkpoint.dir).
+
+def _raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return _raw(_tables(spark, tables_dir))
+
+
+def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "silver_refresh")
+    return refresh.silver_refresh(spark, _raw_tables(spark, tables_dir), "silver", root)
+
+
+def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "gold_refresh")
+    refresh.silver_refresh(spark, _raw_tables(spark, tables_dir), "silver", root)
+    return refresh.gold_refresh(spark, "silver", "gold", root)
+
+
+def keyed_table_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "keyed_table_rebuild")
+    return tables_plan.rebuild_with_keys(
+        spark, _silver(spark, tables_dir), silver.SILVER_KEYS, "keyed", f"{root}/keyed.db"
+    )
+
+
+def export_csv_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "export_csv_extracts")
+    return tables_plan.export_csv_extracts(spark, _silver(spark, tables_dir), f"{root}/csv")
+
+
+def save_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "save_to_catalog")
+    return catalog.save_tables(spark, _raw_tables(spark, tables_dir), "raw_store", location=f"{root}/raw_store.db")
+
+
+# A catch-up run applies a month of landing dates per commit; the stored
+# result is the same as one commit per landing date.
+CATCH_UP_BATCHES = 31
+
+
+def fact_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "fact_incremental_merge")
+    raw = _tables(spark, tables_dir).raw_transactions
+    merge.merge_batches(spark, raw, root, batches_per_commit=CATCH_UP_BATCHES, max_commits=3)
+    return merge.merge_batches(spark, raw, root, batches_per_commit=CATCH_UP_BATCHES)

@@ -1,0 +1 @@
+"""Multi-step jobs: landing, layer refreshes, keyed rebuilds, exports, merges."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the landing area of raw sale lines."""
