@@ -16,7 +16,8 @@ NEEDS = re.compile(r"^--\s*needs:\s*(.*)$", re.MULTILINE)
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    """Queries with a statement; files starting with ``_`` are shared parts."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def _body(name: str) -> str:
