@@ -46,6 +46,23 @@ def round_div(num: Column, den: Column) -> Column:
     return F.when(d != 0, magnitude * F.signum(n) * F.signum(d)).cast(WHOLE)
 
 
+def row_ratio(num: Column, den: Column, places: int = 2, scale: int = 1) -> Column:
+    """``round(scale * num / den, places)`` half up for one row's small values.
+
+    Same result as :func:`ratio`, in plain long arithmetic: exact while
+    ``scale * 10**places * |num|`` stays below 2**52, which a single sale
+    line's cents always do.  Use :func:`ratio` for aggregated values.
+    """
+    step = 10 ** places
+    n = num.cast("bigint") * (scale * step)
+    d = den.cast("bigint")
+    top = F.abs(n) * 2 + F.abs(d)
+    bottom = F.abs(d) * 2
+    magnitude = ((top - F.pmod(top, bottom)) / bottom).cast("bigint")
+    signed = magnitude * F.signum(n).cast("bigint") * F.signum(d).cast("bigint")
+    return F.when(d != 0, signed.cast("double") / F.lit(float(step)))
+
+
 def ratio(num: Column, den: Column, places: int = 2, scale: int = 1) -> Column:
     """``round(scale * num / den, places)`` half up, as a double.
 

@@ -415,9 +415,9 @@ def save_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.save_tables(spark, _raw_tables(spark, tables_dir), "raw_store", location=f"{root}/raw_store.db")
 
 
-# A catch-up run applies a month of landing dates per commit; the stored
+# A catch-up run applies a quarter of landing dates per commit; the stored
 # result is the same as one commit per landing date.
-CATCH_UP_BATCHES = 31
+CATCH_UP_BATCHES = 92
 
 
 def fact_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import aliases
-from tarmac.functions.money import cents, from_cents, ratio
+from tarmac.functions.money import cents, from_cents, row_ratio
 from tarmac.functions.text import canonical, lookup, title_case, upper_trim
 from tarmac.functions.times import parse_date, parse_time
 
@@ -23,9 +23,15 @@ NO_PROMO = "NO_PROMO"
 
 
 def keep_first(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``key``: the first in ``order``."""
+    """One row per ``key``: the first in ``order``.
+
+    The explicit hash partitioning on the key is the shuffle the window
+    needs anyway; it places Spark's top-1-per-key limit after the shuffle,
+    so tasks reading the input only filter and shuffle, and no sort runs
+    before the exchange.
+    """
     w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    return df.repartition(*key).withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
 def asc_last(*names: str) -> list[Column]:
@@ -160,7 +166,7 @@ def fact_columns(df: DataFrame, strict: bool = False) -> DataFrame:
         "disc_amount",
         F.when(disc_c.isNull(), F.lit(None))
         .when(net_c + disc_c == 0, F.lit(0.0))
-        .otherwise(ratio(disc_c, net_c + disc_c, 2, 100))
+        .otherwise(row_ratio(disc_c, net_c + disc_c, 2, 100))
         .cast("double")
         .alias("disc_pct"),
         F.coalesce("promo_id", F.lit(NO_PROMO)).alias("promo_id"),
