@@ -101,7 +101,7 @@ def test_incremental_merge_resumes_and_matches_batch_fact(spark, scratch):
     assert store.last_commit()[0] == commits and collect(again, "tx_id", "line_no") == expected
     assert collect(merge.merge_versions(store.state(), raw).select("tx_id", "line_no", "tx_time"), "tx_id", "line_no") == \
         collect(store.state().select("tx_id", "line_no", "tx_time"), "tx_id", "line_no")
-    rejected = spark.read.parquet(f"{scratch}/quarantine")
+    rejected = store.quarantine()
     assert sorted(r["reason"] for r in rejected.collect()) == ["BAD_AMOUNT", "NULL_KEY"]
 
 
