@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.joins import broadcast_if_small
 from tarmac.functions.money import cents, from_cents, money_ratio, ratio, round_div
 from tarmac.operators.enrich import promotion_rules
 from tarmac.operators.silver import NORMAL, NO_PROMO
@@ -135,7 +136,7 @@ def promotion_uplift(fact: DataFrame, products: DataFrame, promos: DataFrame) ->
     lines = fact.select("product_sku", "qty", "net_amount", "disc_amount", "promo_id").join(
         products.select("product_sku", "category", "item", "product_variant"), "product_sku", "left"
     )
-    rules = F.broadcast(promotion_rules(promos))
+    rules = broadcast_if_small(promotion_rules(promos))
     with_rules = lines.join(rules, F.col("category") == F.col("_rule_category"), "inner")
     covering = F.filter(
         "_rules",

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.joins import broadcast_if_small
+
 DEFAULT_SEGMENT = "DEFAULT"
 DEFAULT_BOOST = 1.2
 
@@ -47,7 +49,7 @@ def segment_preference_weights(
     weights = listed.unionByName(filled)
     if boosts:
         rows = [(b[0], b[1], float(b[2]) if len(b) > 2 else DEFAULT_BOOST) for b in boosts]
-        boost_df = F.broadcast(
+        boost_df = broadcast_if_small(
             prefs.sparkSession.createDataFrame(rows, "segment string, choice string, _factor double")
         )
         weights = weights.join(boost_df, ["segment", "choice"], "left").select(
@@ -107,7 +109,7 @@ def weighted_assign(
     """
     intervals = choice_intervals(weights)
     fallback = intervals.filter(F.col("_segment") == default_segment).select("_intervals").scalar()
-    rows = df.join(F.broadcast(intervals), F.col(on) == F.col("_segment"), "left").withColumn(
+    rows = df.join(broadcast_if_small(intervals), F.col(on) == F.col("_segment"), "left").withColumn(
         "_table", F.coalesce(F.col("_intervals"), fallback)
     )
     segment = F.when(F.col("_intervals").isNotNull(), F.col(on)).otherwise(F.lit(default_segment))

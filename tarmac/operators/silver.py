@@ -25,13 +25,13 @@ NO_PROMO = "NO_PROMO"
 def keep_first(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """One row per ``key``: the first in ``order``.
 
-    The explicit hash partitioning on the key is the shuffle the window
-    needs anyway; it places Spark's top-1-per-key limit after the shuffle,
-    so tasks reading the input only filter and shuffle, and no sort runs
-    before the exchange.
+    Spark plans this as a top-1-per-key limit on each input task, then the
+    key shuffle, then the limit again: every input task sends at most one
+    row per key, so a line re-sent any number of times costs one row per
+    task in the shuffle, and no task receives all copies of a hot key.
     """
     w = Window.partitionBy(*key).orderBy(*order)
-    return df.repartition(*key).withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
 def asc_last(*names: str) -> list[Column]:

@@ -36,9 +36,6 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<tx_time:string,landed_at:timestamp_ntz>" in scan
 
 
-def test_fact_window_sorts_only_after_the_shuffle(spark, sf001):
+def test_fact_dedup_limits_copies_before_the_shuffle(spark, sf001):
     text = plan_text(jobs.fact_transactions(spark, sf001))
-    first_exchange = text.find("Exchange")
-    assert first_exchange != -1
-    below = text[first_exchange:]
-    assert "Sort" not in below.split("Scan")[0].split("\n", 1)[1]
+    assert "WindowGroupLimit" in text and "Partial" in text
