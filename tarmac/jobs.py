@@ -363,6 +363,11 @@ def unscanned_customer_behaviour(spark: SparkSession, tables_dir: str) -> DataFr
     return insights.unscanned_customer_behaviour(fact, customers, products)
 
 
+def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, customers, _, _, _ = _star(spark, tables_dir)
+    return insights.payment_mix(fact, customers)
+
+
 # Approximate reports ------------------------------------------------------
 
 def approx_daily_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:

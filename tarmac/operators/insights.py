@@ -206,3 +206,29 @@ def unscanned_customer_behaviour(fact: DataFrame, customers: DataFrame, products
         ratio(F.col("baskets"), F.col("buyers"), 2).alias("baskets_per_buyer"),
         "top_category",
     )
+
+
+def payment_mix(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """How each nationality pays: baskets and revenue per payment group and wallet.
+
+    Shares are of the nationality's own baskets and revenue, so a nationality
+    that pays mostly by wallet stands out however large it is.
+    """
+    lines = fact.select("tx_id", "customer_id", "payment_method", "digital_wallet_provider", "net_amount").join(
+        customers.select("customer_id", "nationality"), "customer_id", "left"
+    )
+    keys = ["nationality", "payment_method", "digital_wallet_provider"]
+    grouped = lines.groupBy(*keys).agg(
+        F.countDistinct("tx_id").alias("baskets"), F.sum(cents("net_amount")).alias("_rev")
+    )
+    per_nationality = lines.groupBy(F.col("nationality").alias("_nat")).agg(
+        F.countDistinct("tx_id").alias("_nat_baskets"), F.sum(cents("net_amount")).alias("_nat_rev")
+    )
+    joined = grouped.join(per_nationality, F.col("nationality").eqNullSafe(F.col("_nat")), "left")
+    return joined.select(
+        *keys,
+        "baskets",
+        from_cents("_rev").alias("revenue"),
+        ratio(F.col("baskets"), F.col("_nat_baskets"), 2, 100).alias("basket_share_pct"),
+        ratio(F.col("_rev"), F.col("_nat_rev"), 2, 100).alias("revenue_share_pct"),
+    )
