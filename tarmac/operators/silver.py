@@ -29,9 +29,13 @@ def keep_first(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     key shuffle, then the limit again: every input task sends at most one
     row per key, so a line re-sent any number of times costs one row per
     task in the shuffle, and no task receives all copies of a hot key.
+
+    A 64-bit hash of the key leads the partitioning: the sorts then compare
+    on a nearly unique prefix, not on ids that share their first bytes.
     """
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    hashed = df.withColumn("_key_hash", F.xxhash64(*key))
+    w = Window.partitionBy("_key_hash", *key).orderBy(*order)
+    return hashed.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank", "_key_hash")
 
 
 def asc_last(*names: str) -> list[Column]:
