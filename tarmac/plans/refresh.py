@@ -37,9 +37,11 @@ def land_raw_extracts(
     per bronze table with its row count.
     """
     catalog.ensure_database(spark, database, _db_location(location_root, database))
-    for name, schema in RAW_SCHEMAS.items():
-        df = read_csv(spark, f"{landing_dir.rstrip('/')}/{EXTRACT_FILES[name]}", schema)
-        catalog.replace_table(df, f"`{database}`.`{name}`")
+    extracts = {
+        name: read_csv(spark, f"{landing_dir.rstrip('/')}/{EXTRACT_FILES[name]}", schema)
+        for name, schema in RAW_SCHEMAS.items()
+    }
+    catalog.replace_tables(extracts, database)
     preview = spark.table(f"`{database}`.`raw_transactions`").limit(10).collect()
     log.info("bronze raw_transactions preview:\n%s", "\n".join(str(r) for r in preview))
     return catalog.row_counts(spark, {n: f"`{database}`.`{n}`" for n in RAW_SCHEMAS})
@@ -66,16 +68,18 @@ def silver_refresh(
     """
     catalog.ensure_database(spark, database, _db_location(location_root, database))
     tables = silver.silver_tables(raw, strict)
-    for name in SILVER_ORDER:
-        df = tables[name]
-        if name == "fact_transactions":
-            catalog.replace_table(df.withColumn("sale_month", F.trunc("sale_date", "month")), f"`{database}`.`{name}`", ["sale_month"])
-        else:
-            catalog.replace_table(df, f"`{database}`.`{name}`")
+    fact = tables["fact_transactions"].withColumn("sale_month", F.trunc("sale_date", "month"))
+    catalog.replace_table(fact, f"`{database}`.`fact_transactions`", ["sale_month"])
+    catalog.replace_tables({name: tables[name] for name in SILVER_ORDER if name != "fact_transactions"}, database)
     stored = stored_silver(spark, database)
-    catalog.replace_table(integrity.check_primary_keys(stored), f"`{database}`.`primary_key_checks`")
-    catalog.replace_table(integrity.check_foreign_keys(stored), f"`{database}`.`foreign_key_checks`")
-    catalog.replace_table(integrity.quarantine_rows(raw), f"`{database}`.`quarantine`")
+    catalog.replace_tables(
+        {
+            "primary_key_checks": integrity.check_primary_keys(stored),
+            "foreign_key_checks": integrity.check_foreign_keys(stored),
+            "quarantine": integrity.quarantine_rows(raw),
+        },
+        database,
+    )
     return catalog.row_counts(spark, {n: f"`{database}`.`{n}`" for n in SILVER_ORDER})
 
 
@@ -116,8 +120,7 @@ def gold_refresh(
     """
     catalog.ensure_database(spark, database, _db_location(location_root, database))
     reports = gold_reports(stored_silver(spark, silver_database))
-    for name in GOLD_REPORTS:
-        catalog.replace_table(reports[name], f"`{database}`.`{name}`")
+    catalog.replace_tables({name: reports[name] for name in GOLD_REPORTS}, database)
     catalog.register_views({name: spark.table(f"`{database}`.`{name}`") for name in GOLD_REPORTS})
     return catalog.row_counts(spark, {n: n for n in GOLD_REPORTS}, label="report_name")
 
@@ -160,8 +163,7 @@ def summary_results(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _write_all(spark: SparkSession, results: dict[str, DataFrame], database: str, location_root: str | None) -> None:
     catalog.ensure_database(spark, database, _db_location(location_root, database))
-    for name, df in results.items():
-        catalog.replace_table(df, f"`{database}`.`{name}`")
+    catalog.replace_tables(results, database)
 
 
 def _staged(stage: str, counts: DataFrame, name_col: str) -> DataFrame:
