@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import analyses, approx, audits, enrich, gold, insights, integrity, sampling, silver, summaries
-from tarmac.plans import merge, refresh
+from tarmac.plans import merge, publish, refresh
 from tarmac.plans import tables as tables_plan
 from tarmac.session import new_work_dir
 from tarmac.sources import catalog
@@ -41,7 +41,9 @@ def dim_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.fact_transactions(_tables(spark, tables_dir).raw_transactions)
+    """The cleaned fact, stored partitioned by sale month with its rejects quarantined."""
+    root = new_work_dir(spark, "fact_transactions")
+    return publish.publish_fact(spark, _tables(spark, tables_dir).raw_transactions, root)
 
 
 # Gold ---------------------------------------------------------------------
@@ -247,7 +249,9 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return integrity.raw_quarantine(_raw(_tables(spark, tables_dir)))
+    """Rejected raw rows written to a quarantine table, counted by table and reason."""
+    root = new_work_dir(spark, "raw_quarantine")
+    return publish.publish_quarantine(spark, _raw(_tables(spark, tables_dir)), root)
 
 
 # Table rules --------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tarmac import jobs
+from tarmac.operators import silver
 
 QUERIES = [
     "daily_sales_overview", "customer_segmentation", "flight_operations", "promotion_roi", "basket_dynamics",
@@ -26,8 +27,12 @@ def test_no_python_udf_or_cartesian_product(spark, sf001, name):
     assert not [op for op in FORBIDDEN if op in text], text
 
 
+def _fact(spark, folder):
+    return silver.fact_transactions(spark.read.parquet(f"{folder}/raw_transactions.parquet"))
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    df = jobs.fact_transactions(spark, sf001)
+    df = _fact(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(tx_id), IsNotNull(net_amount), GreaterThanOrEqual(net_amount,0.0)]" in text or (
         "GreaterThanOrEqual(net_amount,0.0)" in text)
@@ -37,5 +42,5 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_fact_dedup_limits_copies_before_the_shuffle(spark, sf001):
-    text = plan_text(jobs.fact_transactions(spark, sf001))
+    text = plan_text(_fact(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
