@@ -372,6 +372,11 @@ def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.payment_mix(fact, customers)
 
 
+def repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, customers, _, _, _ = _star(spark, tables_dir)
+    return insights.repeat_buyers(fact, customers)
+
+
 # Approximate reports ------------------------------------------------------
 
 def approx_daily_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -232,3 +232,41 @@ def payment_mix(fact: DataFrame, customers: DataFrame) -> DataFrame:
         ratio(F.col("baskets"), F.col("_nat_baskets"), 2, 100).alias("basket_share_pct"),
         ratio(F.col("_rev"), F.col("_nat_rev"), 2, 100).alias("revenue_share_pct"),
     )
+
+
+def repeat_buyers(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buyers who shop on more than one departure, per nationality.
+
+    Each buyer is first reduced to one row (departures, revenue, first and
+    last sale date), so a very frequent buyer costs one row in the second
+    aggregation.
+    """
+    per_buyer = (
+        fact.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.countDistinct("flight_id").alias("_visits"),
+            F.sum(cents("net_amount")).alias("_rev"),
+            F.min("sale_date").alias("_first"),
+            F.max("sale_date").alias("_last"),
+        )
+        .join(customers.select("customer_id", "nationality"), "customer_id", "left")
+    )
+    repeat = F.col("_visits") >= 2
+    span = F.when(repeat, F.datediff("_last", "_first"))
+    grouped = per_buyer.groupBy("nationality").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(repeat).alias("repeat_buyers"),
+        F.sum("_rev").alias("_rev"),
+        F.sum(F.when(repeat, F.col("_rev"))).alias("_repeat_rev"),
+        F.sum(span).alias("_span"),
+        F.count(span).alias("_span_n"),
+    )
+    return grouped.select(
+        "nationality",
+        "buyers",
+        "repeat_buyers",
+        ratio(F.col("repeat_buyers"), F.col("buyers"), 2, 100).alias("repeat_share_pct"),
+        ratio(F.coalesce(F.col("_repeat_rev"), F.lit(0)), F.col("_rev"), 2, 100).alias("repeat_revenue_share_pct"),
+        ratio(F.col("_span"), F.col("_span_n"), 2).alias("avg_visit_span_days"),
+    )
