@@ -377,6 +377,11 @@ def repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.repeat_buyers(fact, customers)
 
 
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, flights, _, _ = _star(spark, tables_dir)
+    return insights.basket_size_distribution(fact, flights)
+
+
 # Approximate reports ------------------------------------------------------
 
 def approx_daily_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:

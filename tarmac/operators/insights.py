@@ -270,3 +270,28 @@ def repeat_buyers(fact: DataFrame, customers: DataFrame) -> DataFrame:
         ratio(F.coalesce(F.col("_repeat_rev"), F.lit(0)), F.col("_rev"), 2, 100).alias("repeat_revenue_share_pct"),
         ratio(F.col("_span"), F.col("_span_n"), 2).alias("avg_visit_span_days"),
     )
+
+
+def basket_size_distribution(fact: DataFrame, flights: DataFrame) -> DataFrame:
+    """How many baskets of each size (lines) sell per flight status.
+
+    A basket is first reduced to one row per flight status its lines carry,
+    so the distribution is a small second aggregation.
+    """
+    baskets = (
+        fact.select("tx_id", "flight_id", "net_amount")
+        .join(flights.select("flight_id", "flight_status"), "flight_id", "left")
+        .groupBy("tx_id", "flight_status")
+        .agg(F.count(F.lit(1)).alias("basket_lines"), F.sum(cents("net_amount")).alias("_rev"))
+    )
+    grouped = baskets.groupBy("flight_status", "basket_lines").agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum("_rev").alias("_rev")
+    )
+    per_status = F.sum("baskets").over(Window.partitionBy("flight_status"))
+    return grouped.select(
+        "flight_status",
+        "basket_lines",
+        "baskets",
+        from_cents("_rev").alias("revenue"),
+        ratio(F.col("baskets"), per_status, 2, 100).alias("basket_share_pct"),
+    )
