@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +29,12 @@ def rebuild_with_keys(
     """
     catalog.ensure_database(spark, database, location)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    results = []
-    for name, df in tables.items():
+
+    def rebuild(name: str) -> tuple:
         key = keys[name]
         staging = f"`{database}`.`{name}__staging`"
         target = f"`{database}`.`{name}`"
-        (
-            df.write.mode("overwrite").format("parquet").bucketBy(n, *key).sortBy(*key).saveAsTable(staging)
-        )
+        tables[name].write.mode("overwrite").format("parquet").bucketBy(n, *key).sortBy(*key).saveAsTable(staging)
         check = key_check(name, spark.table(staging), key).first()
         ok = bool(check["passed"])
         if ok:
@@ -43,7 +43,11 @@ def rebuild_with_keys(
                 .bucketBy(n, *key).sortBy(*key).saveAsTable(target)
             )
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        results.append((name, ok, ok, int(check["total_rows"])))
+        return (name, ok, ok, int(check["total_rows"]))
+
+    # Tables are independent, so a few rebuild at once.
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
+        results = list(pool.map(rebuild, list(tables)))
     return spark.createDataFrame(results, "table_name string, key_ok boolean, replaced boolean, row_count bigint")
 
 
@@ -53,11 +57,13 @@ def export_csv_extracts(spark: SparkSession, tables: dict[str, DataFrame], out_d
     Reading the folder back with the table's own schema gives the same
     rows (NULL and empty text both read back as NULL).
     """
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
+        for done in [pool.submit(write_csv, df, paths[name]) for name, df in tables.items()]:
+            done.result()
     parts = []
     for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv(df, path)
-        back = read_exported(spark, path, df.schema)
+        back = read_exported(spark, paths[name], df.schema)
         parts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     out = parts[0]
     for part in parts[1:]:
