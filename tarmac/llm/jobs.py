@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontaminate, languages, lines, mixing, near_duplicates, passages, quality, toxicity
+from tarmac.llm import decontaminate, hidden_markov, languages, lines, mixing, near_duplicates, passages, quality, substrings, toxicity
 from tarmac.llm.rows import is_in_fold
 
 
@@ -64,3 +64,18 @@ def recurring_passages_removed(spark: SparkSession, tables_dir: str) -> DataFram
     """Every document's words without passages of 35 or more that recur, as counts and a digest."""
     left = passages.remove_recurring(_read(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of six of seven folds."""
+    docs = _read(spark, tables_dir, "documents")
+    held_out = is_in_fold("doc_id", 7, 2)
+    return hidden_markov.score(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def copied_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's bytes without strings of 50 or more that an earlier one has, as counts and a digest."""
+    left = substrings.remove_copied(_read(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("body", 256).alias("kept_sha256"))
