@@ -164,10 +164,15 @@ def category_performance_tiers(tx: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.sum(cents("net_amount")).alias("_sales"), F.count("net_amount").alias("_n"))
         .filter(F.col("_n") > 0)
-        .select("category", (from_cents("_sales") / F.col("_n")).alias("avg_total_sales"))
+        .select(
+            "category",
+            (from_cents("_sales") / F.col("_n")).alias("avg_total_sales"),
+            # Means are compared as decimals: the mean of equal doubles can exceed them.
+            (F.col("_sales").cast("decimal(28,6)") / F.col("_n")).alias("_mean"),
+        )
     )
-    threshold = means.select(F.avg("avg_total_sales")).scalar()
-    high = F.col("avg_total_sales") >= threshold
+    threshold = means.select(F.avg("_mean")).scalar()
+    high = F.col("_mean") >= threshold
     return means.select(
         "category",
         "avg_total_sales",
@@ -252,7 +257,7 @@ def price_velocity_quartiles(tx: DataFrame, products: DataFrame) -> DataFrame:
     total_p = r.select(F.sum("_p")).scalar()
     by_price = Window.orderBy(F.col("avg_unit_price").desc_nulls_last(), F.col("item").asc_nulls_last())
     by_velocity = Window.orderBy(F.col("daily_velocity").desc_nulls_last(), F.col("item").asc_nulls_last())
-    rev = F.col("_rev")
+    rev = F.col("_rev").cast("decimal(19,0)")  # squared below, which a long cannot hold
     as_written = F.when(
         rev != 0,
         ratio(rev * rev - F.col("_cost") * 10000, rev * 100, 2),

@@ -280,7 +280,7 @@ def basket_size_distribution(fact: DataFrame, flights: DataFrame) -> DataFrame:
     """
     baskets = (
         fact.select("tx_id", "flight_id", "net_amount")
-        .join(flights.select("flight_id", "flight_status"), "flight_id", "left")
+        .join(flights.select("flight_id", "flight_status").distinct(), "flight_id", "left")
         .groupBy("tx_id", "flight_status")
         .agg(F.count(F.lit(1)).alias("basket_lines"), F.sum(cents("net_amount")).alias("_rev"))
     )

@@ -18,7 +18,8 @@ def publish_fact(spark: SparkSession, raw_transactions: DataFrame, out_dir: str,
     root = out_dir.rstrip("/")
     integrity.rejected_rows("raw_transactions", raw_transactions).write.parquet(f"{root}/quarantine")
     fact = silver.fact_transactions(raw_transactions, strict)
-    fact.withColumn("sale_month", F.trunc("sale_date", "month")).write.partitionBy("sale_month").parquet(
+    # Rebalanced by month, so that a month's files depend on its size and not on the number of tasks.
+    fact.withColumn("sale_month", F.trunc("sale_date", "month")).hint("rebalance", F.col("sale_month")).write.partitionBy("sale_month").parquet(
         f"{root}/fact_transactions"
     )
     stored = spark.read.schema(fact.schema.add("sale_month", "date")).parquet(f"{root}/fact_transactions")

@@ -68,7 +68,7 @@ def silver_refresh(
     """
     catalog.ensure_database(spark, database, _db_location(location_root, database))
     tables = silver.silver_tables(raw, strict)
-    fact = tables["fact_transactions"].withColumn("sale_month", F.trunc("sale_date", "month"))
+    fact = tables["fact_transactions"].withColumn("sale_month", F.trunc("sale_date", "month")).hint("rebalance", F.col("sale_month"))
     catalog.replace_table(fact, f"`{database}`.`fact_transactions`", ["sale_month"])
     catalog.replace_tables({name: tables[name] for name in SILVER_ORDER if name != "fact_transactions"}, database)
     stored = stored_silver(spark, database)
