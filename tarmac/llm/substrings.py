@@ -15,19 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.storage import stored
 from tarmac.llm.suffixes import descending
 from tarmac.llm.tally import SENT, dealt, received, sent, totals
-from tarmac.llm.words import Texts, mix, run_hashes, span_hashes
+from tarmac.llm.words import Texts, mix, span_hashes
 
 WINDOW = 50
-SAMPLED = 16
-SHARD_BYTES = 2 << 20
+SAMPLED = 16  # a power of two
+SHARD_BYTES = 1 << 20
 _PLACE_BITS = np.uint64(31)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
+_FACTORS = mix(np.arange(1000, 1000 + SAMPLED, dtype=np.uint64)) | np.uint64(1)
 
 
 def _runs(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,14 +37,20 @@ def _runs(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     starts = np.repeat(texts.offsets[:-1] - np.cumsum(room) + room, room) + np.arange(room.sum())
     if not len(starts):
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    strings = run_hashes(_CODES[data], np.arange(n - SAMPLED + 1), SAMPLED)
+    strings, width = _CODES[data], 1
+    while width < SAMPLED:
+        strings = strings[:-width] * _FACTORS[width] + strings[width:]
+        width *= 2
+    strings = mix(strings)
     # The hash's upper bits, then the place: of equal strings in a window the first is taken.
     least = (strings >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(strings), dtype=np.uint64)
     width, places = 1, window - SAMPLED + 1
     while 2 * width <= places:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    place = (np.minimum(least[starts], least[starts + places - width]) & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    rest = places - width
+    least = np.minimum(least[: len(least) - rest], least[rest:]) & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))
+    place = least.view(np.int64)[starts]
     first = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (starts[1:] != starts[:-1] + 1)))
     return starts[first], np.diff(np.append(first, len(starts))), strings[place[first]]
 
@@ -112,57 +118,55 @@ def remove_copied(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     the same id take nothing from each other, and no row is dropped.
     """
     sharded, shards = dealt(docs.select("doc_id", "text"), SHARD_BYTES)
-    buckets = max(1, shards // 16)
-    sorters = max(1, shards // 4)
+    buckets = max(1, shards // 4)
+    sorters = max(1, shards // 2)
 
     def sample(group: pa.Table) -> pa.Table:
         _, _, strings = _runs(Texts.of(group["text"]), window)
         return sent(group["shard"][0].as_py(), *np.unique(strings, return_counts=True), buckets)
 
-    recurring = stored(totals(sharded.groupBy("shard").applyInArrow(sample, SENT)).where("shard >= 0").select("shard", "bucket", "totals", F.lit(0).alias("step")), "substrings")
+    recurring = stored(totals(sharded.groupBy("shard").applyInArrow(sample, SENT)).where("shard >= 0").select("shard", "bucket", "totals"), "substrings")
 
-    def candidates(group: pa.Table, answers: pa.Table) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The runs of windows whose sampled string recurs, by the shard that sorts them; where each shard's begin."""
+    def send(group: pa.Table, answers: pa.Table) -> pa.Table:
+        """Pieces of text around the windows whose sampled string recurs, with their places in the shard."""
+        group = group.sort_by("key")
         texts = Texts.of(group["text"])
         starts, counts, strings = _runs(texts, window)
         keys, place = np.unique(strings, return_inverse=True)
-        first = answers.filter(pc.equal(answers["step"], 0))
-        again = received(first, keys, buckets)[place] > 1 if len(keys) else np.zeros(0, bool)
-        starts, counts = starts[again], counts[again]
+        again = received(answers, keys, buckets)[place] > 1 if len(keys) else np.zeros(0, bool)
         sorter = (mix(strings[again]) % np.uint64(sorters)).astype(np.int64)
         order = np.argsort(sorter, kind="stable")
-        return texts, starts[order], counts[order], sorter[order], np.searchsorted(sorter[order], np.arange(sorters + 1))
-
-    def send(group: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, starts, counts, _, cuts = candidates(group, answers)
+        starts, counts, cuts = starts[again][order], counts[again][order], np.searchsorted(sorter[order], np.arange(sorters + 1))
         ids = _ids(group)[np.searchsorted(texts.offsets, starts, "right") - 1]
         rows = [
-            (group["shard"][0].as_py(), s, texts.data[_spread(starts[a:b], counts[a:b] + window - 1)].tobytes(), counts[a:b].astype(np.uint8).tobytes(), ids[a:b].tobytes())
+            (group["shard"][0].as_py(), s, texts.data[_spread(starts[a:b], counts[a:b] + window - 1)].tobytes(), *(x[a:b].astype(t).tobytes() for x, t in ((starts, np.int32), (counts, np.uint8), (ids, np.int64))))
             for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
             if b > a
         ]
-        columns = zip(*rows, strict=True) if rows else [[]] * 5
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)], names=["shard", "sorter", "pieces", "counts", "ids"])
+        columns = zip(*rows, strict=True) if rows else [[]] * 6
+        return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int32()] * 2 + [pa.binary()] * 4, strict=True)], names=["shard", "sorter", "pieces", "starts", "counts", "ids"])
 
     def compare(group: pa.Table) -> pa.Table:
+        """The spans of each shard's text that windows of smaller documents cover."""
         read = lambda name, kind: [np.frombuffer(x, kind) for x in group[name].to_pylist()]
-        counts = [c.astype(np.int64) for c in read("counts", np.uint8)]
+        counts, starts = [c.astype(np.int64) for c in read("counts", np.uint8)], read("starts", np.int32)
         gone = _earlier(np.concatenate(read("pieces", np.uint8)), np.concatenate(counts) + window - 1, np.concatenate(read("ids", np.int64)), window)
-        back = [np.packbits(g).tobytes() for g in np.split(gone, np.cumsum([c.sum() for c in counts])[:-1])]
-        return pa.table({"shard": group["shard"], "bucket": group["sorter"], "totals": pa.array(back, pa.binary()), "step": pa.array([1] * len(back), pa.int32())})
+        back = []
+        for s, c, g in zip(starts, counts, np.split(gone, np.cumsum([c.sum() for c in counts])[:-1]), strict=True):
+            places = np.sort(_spread(s.astype(np.int64), c)[g])
+            cut = np.flatnonzero(np.diff(places) > 1)
+            spans = np.stack([places[np.append(0, cut + 1)], places[np.append(cut, -1)] + window], 1) if len(places) else np.zeros((0, 2))
+            back.append(spans.astype(np.int32).tobytes())
+        return pa.table({"shard": group["shard"], "spans": pa.array(back, pa.binary())})
 
-    pieces = sharded.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(send, "shard int, sorter int, pieces binary, counts binary, ids binary")
-    compared = pieces.groupBy("sorter").applyInArrow(compare, "shard int, bucket int, totals binary, step int")
+    pieces = sharded.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(send, "shard int, sorter int, pieces binary, starts binary, counts binary, ids binary")
+    compared = pieces.groupBy("sorter").applyInArrow(compare, "shard int, spans binary")
 
     def remove(group: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, starts, counts, _, cuts = candidates(group, answers)
-        second = answers.filter(pc.equal(answers["step"], 1))
-        over = np.zeros(len(texts.data) + 1, np.int32)
-        for sorter, bits in zip(second["bucket"].to_pylist(), second["totals"].to_pylist(), strict=True):
-            places = _spread(starts[cuts[sorter] : cuts[sorter + 1]], counts[cuts[sorter] : cuts[sorter + 1]])
-            places = places[np.unpackbits(np.frombuffer(bits, np.uint8), count=len(places)).astype(bool)]
-            over[places] += 1
-            np.subtract.at(over, places + window, 1)
+        group = group.sort_by("key")
+        texts = Texts.of(group["text"])
+        spans = np.frombuffer(b"".join(answers["spans"].to_pylist()), np.int32).reshape(-1, 2)
+        over = np.bincount(spans[:, 0], minlength=len(texts.data) + 1) - np.bincount(spans[:, 1], minlength=len(texts.data) + 1)
         gone = np.cumsum(over[:-1]) > 0
         sums = np.append(0, np.cumsum(gone))
         opens = gone.copy()
@@ -176,4 +180,4 @@ def remove_copied(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.table({"doc_id": group["doc_id"], "n_bytes": np.diff(texts.offsets), "n_removed": np.diff(sums[texts.offsets]), "n_spans": np.diff(spans[texts.offsets]), "body": body})
 
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("body", T.BinaryType())])
-    return sharded.groupBy("shard").cogroup(recurring.union(compared).groupBy("shard")).applyInArrow(remove, schema)
+    return sharded.groupBy("shard").cogroup(compared.groupBy("shard")).applyInArrow(remove, schema)

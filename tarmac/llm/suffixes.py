@@ -29,14 +29,16 @@ class Queues:
     def __init__(self, letters: int, folder: str, most: int):
         self.folder, self.most, self.held = Path(tempfile.mkdtemp(dir=folder)), most, 0
         self.arrays: list[list[np.ndarray]] = [[] for _ in range(letters)]
+        self.on_disk: set[int] = set()
 
     def push(self, positions: np.ndarray, letters: np.ndarray) -> None:
         """Add positions to the queues of their letters, in the order given."""
         if not len(positions):
             return
-        order = np.argsort(letters, kind="stable")
-        letters, positions = letters[order], positions[order]
-        cuts = np.flatnonzero(np.diff(letters)) + 1
+        if letters[0] != letters[-1] or (letters != letters[0]).any():
+            order = np.argsort(letters, kind="stable")
+            letters, positions = letters[order], positions[order]
+        cuts = np.flatnonzero(letters[1:] != letters[:-1]) + 1
         for letter, part in zip(letters[np.append(0, cuts)], np.split(positions, cuts), strict=True):
             self.arrays[letter].append(part)
         self.held += positions.nbytes
@@ -46,14 +48,17 @@ class Queues:
                     with (self.folder / str(letter)).open("ab") as file:
                         np.concatenate(parts).tofile(file)
                     parts.clear()
+                    self.on_disk.add(letter)
             self.held = 0
 
     def pop(self, letter: int) -> np.ndarray:
         """All positions in the queue of a letter."""
-        parts, file = self.arrays[letter], self.folder / str(letter)
-        if file.exists():
+        parts = self.arrays[letter]
+        if letter in self.on_disk:
+            file = self.folder / str(letter)
             parts = [np.fromfile(file, np.int32), *parts]
             file.unlink()
+            self.on_disk.remove(letter)
         self.held -= sum(p.nbytes for p in self.arrays[letter])
         self.arrays[letter] = []
         return np.concatenate(parts) if parts else np.zeros(0, np.int32)
@@ -71,33 +76,36 @@ def _induced(codes: np.ndarray, small: np.ndarray, start: np.ndarray, folder: st
     letters = int(codes.max()) + 1
     ahead, large, seeds = (Queues(letters, folder, most) for _ in range(3))
     seeds.push(start, codes[start])
+    both = codes * 2 + small  # one look-up tells a suffix's first letter and its kind
+
+    def send(now: np.ndarray, letter: int, kind: int) -> np.ndarray:
+        """Queue the suffixes before these if they are of this kind; those of the letter itself are returned."""
+        before = now[now > 0] - 1
+        found = both[before]
+        some = found & 1 == kind
+        before, found = before[some], found[some] >> 1
+        same = found == letter
+        if same.any():
+            ahead.push(before[~same], found[~same])
+            return before[same]
+        ahead.push(before, found)
+        return before[:0]
+
     for letter in range(letters):
         now = ahead.pop(letter)
         while len(now):
             large.push(now, np.full(len(now), letter, codes.dtype))
-            before = now[now > 0] - 1
-            before = before[~small[before]]
-            same = codes[before] == letter
-            ahead.push(before[~same], codes[before[~same]])
-            now = before[same]
-        before = seeds.pop(letter)
-        before = before[before > 0] - 1
-        ahead.push(before, codes[before])
+            now = send(now, letter, 0)
+        send(seeds.pop(letter), letter, 0)
     for letter in range(letters - 1, -1, -1):
         now = ahead.pop(letter)
         while len(now):
             yield now
-            before = now[now > 0] - 1
-            before = before[small[before]]
-            same = codes[before] == letter
-            ahead.push(before[~same], codes[before[~same]])
-            now = before[same]
+            now = send(now, letter, 1)
         now = large.pop(letter)[::-1]
         if len(now):
             yield now
-        before = now[now > 0] - 1
-        before = before[small[before]]
-        ahead.push(before, codes[before])
+            send(now, letter, 1)
 
 
 def _starts(codes: np.ndarray, small: np.ndarray, folder: str, most: int) -> np.ndarray:

@@ -21,10 +21,10 @@ Features = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 def dealt(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
-    """``docs`` with a ``shard`` by hashed row, and the number of shards."""
+    """``docs`` with a hash of each row as ``key``, a ``shard`` by it, and the number of shards."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-size // shard_bytes))
-    return docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")), shards
+    return docs.withColumn("key", F.xxhash64("doc_id", "text")).withColumn("shard", F.pmod("key", F.lit(shards)).cast("int")), shards
 
 
 def _packed(values: np.ndarray) -> bytes:
