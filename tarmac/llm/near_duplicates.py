@@ -23,9 +23,12 @@ from tarmac.llm.words import Texts, Words, distinct_per_text, mix
 
 SHINGLE = 5
 BANDS, BAND = 24, 5  # at similarity 0.85, a pair shares no band once in a million
-PLACES = BANDS * BAND
+#: Places of a sketch; those after the bands only sharpen estimates of similarity.
+PLACES = 480
 #: Turns in which a bucket is compared with one of its documents before the rest are compared in pairs.
 PIVOTS = 4
+#: Documents that a task compares with as many others at once; buckets up to SMALL are paired by a join.
+BLOCK, SMALL = 1000, 12
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +52,7 @@ def sketches(at: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _describe(part: pa.Table) -> list[pa.Array]:
-    """Size of the set, its fingerprint of 128 bits as text, and a hash of each band."""
+    """Size of the set, its fingerprint of 128 bits as text, a hash of each band, and a byte of each place."""
     n = part.num_rows
     at, hashes = shingle_sets(part["text"])
     sizes = np.bincount(at, minlength=n)
@@ -57,11 +60,12 @@ def _describe(part: pa.Table) -> list[pa.Array]:
     sums = [np.append(np.uint64(0), np.cumsum(h, dtype=np.uint64))[cuts] for h in (hashes, mix(hashes + np.uint64(1)))]
     prints = [f"{int(a):016x}{int(b):016x}" for a, b in zip(*(s[1:] - s[:-1] for s in sums), strict=True)]
     bands = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-    sketch = sketches(at, hashes, n).reshape(n, BANDS, BAND)
+    sketch = sketches(at, hashes, n)
+    places = [x.tobytes() for x in sketch.astype(np.uint8)]
     for i in range(BAND):
-        bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + sketch[:, :, i])
+        bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + sketch[:, i : BANDS * BAND : BAND])
     rows = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS, pa.array(bands.view(np.int64).ravel()))
-    return [pa.array(sizes), pa.array(prints), rows]
+    return [pa.array(sizes), pa.array(prints), rows, pa.array(places, pa.binary())]
 
 
 def _sets(part: pa.Table) -> list[pa.Array]:
@@ -87,16 +91,60 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "x", "y").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _to_compare(buckets: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one bucket that no link connects so far: with its pivot, or in the last turn all of them."""
-    known = buckets.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    open_ones = known.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min_by(F.struct("id", "component"), F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.col("id"), "id")).alias("pivot")).where("least != most")
-    if turn < PIVOTS:
-        found = known.join(open_ones, "band").where("component != pivot.component").select(F.col("pivot.id").alias("p"), "id")
-    else:
-        rest = known.join(open_ones.select("band"), "band", "left_semi")
-        found = rest.alias("l").join(rest.alias("r"), "band").where("l.id < r.id AND l.component != r.component").select(F.col("l.id").alias("p"), F.col("r.id").alias("id"))
-    return found.select(F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")).distinct()
+def _open(buckets: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Bucket members with their component, and of each bucket with several: size and a pivot that changes by turn."""
+    known = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.col("id"), "id")
+    found = known.groupBy("band").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"), F.min_by(F.struct("id", "component"), first).alias("pivot")
+    )
+    return known, found.where("least != most").select("band", "n", "pivot")
+
+
+def _with_pivot(buckets: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Each bucket's pivot with every member that no link connects to it so far."""
+    known, open_ones = _open(buckets, labels, turn)
+    found = known.join(open_ones, "band").where("component != pivot.component")
+    return found.select(F.least("pivot.id", "id").alias("a"), F.greatest("pivot.id", "id").alias("b")).distinct()
+
+
+def _rest(buckets: DataFrame, labels: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """All other pairs of a bucket that no link connects so far and whose sketches allow one.
+
+    Large buckets are cut into blocks, and tasks compare the sketches of two
+    blocks, so that only pairs worth verifying become rows.  A pair similar
+    enough is left out if its sketches agree in fewer places than expected
+    by 4.5 standard deviations.
+    """
+    known, open_ones = _open(buckets, labels, PIVOTS)
+    members = known.join(open_ones.select("band", "n"), "band")
+    small = members.where(F.col("n") <= SMALL).select("band", "id", "component")
+    joined = small.alias("l").join(small.alias("r"), "band").where("l.id < r.id AND l.component != r.component").select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    share = percent / 100
+    agreeing = PLACES * share - 4.5 * (PLACES * share * (1 - share)) ** 0.5
+
+    def compare(group: pa.Table) -> pa.Table:
+        block, component = group["block"].to_numpy(), group["component"].to_pylist()
+        number = np.unique(np.array([str(c) for c in component]), return_inverse=True)[1]
+        places = np.frombuffer(b"".join(group["places"].to_pylist()), np.uint8).reshape(-1, PLACES)
+        bands, own = np.array(group["bands"].to_pylist()), group["band"][0].as_py()
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        a, b = [], []
+        for i in left:
+            near = right[(number[right] != number[i]) & ((places[right] == places[i]).sum(1) >= agreeing)]
+            shared = bands[near] == bands[i]
+            near = near[bands[i][shared.argmax(1)] == own]  # the other bands they share leave the pair to this one
+            a.append(np.full(len(near), i))
+            b.append(near)
+        ids = group["id"].combine_chunks()
+        return pa.table({"a": ids.take(pa.array(np.concatenate(a))), "b": ids.take(pa.array(np.concatenate(b)))})
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    sketched = described.select(F.col("doc_id").alias("id"), "bands", "places").dropDuplicates(["id"])
+    large = members.where(F.col("n") > SMALL).join(sketched, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    large = large.select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component", "places", "bands")
+    found = large.groupBy("band", "i", "j").applyInArrow(compare, joined.schema).where("a != b")
+    return joined.union(found.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
 def group(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -114,7 +162,7 @@ def group(docs: DataFrame, percent: int = 80) -> DataFrame:
     already connected never again, so that a group of n near copies takes
     about n comparisons for each pivot instead of n squared.
     """
-    kinds = {"n_shingles": T.LongType(), "fingerprint": T.StringType(), "bands": T.ArrayType(T.LongType())}
+    kinds = {"n_shingles": T.LongType(), "fingerprint": T.StringType(), "bands": T.ArrayType(T.LongType()), "places": T.BinaryType()}
     described = stored(add_columns(docs.select("doc_id", "text"), _describe, kinds, ["doc_id"]), "near_duplicates")
     sized = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = sized.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("id"))
@@ -128,7 +176,7 @@ def group(docs: DataFrame, percent: int = 80) -> DataFrame:
     pairs = tested = links = None
     labels = buckets.select("id", F.col("id").alias("component")).limit(0)
     for turn in range(PIVOTS + 1):
-        pairs = _to_compare(buckets, labels, turn)
+        pairs = _with_pivot(buckets, labels, turn) if turn < PIVOTS else _rest(buckets, labels, sized, percent)
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near_duplicates")
         tested = pairs if tested is None else tested.union(pairs)
         if turn < PIVOTS and pairs.isEmpty():
