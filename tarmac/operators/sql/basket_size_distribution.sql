@@ -1,7 +1,7 @@
 -- needs: fact_transactions, dim_flights
 WITH b AS (
   SELECT f.tx_id, fl.flight_status, count(*) AS basket_lines, sum(CAST(ROUND((f.net_amount) * 100) AS BIGINT)) AS rev
-  FROM fact_transactions f LEFT JOIN dim_flights fl USING (flight_id) GROUP BY ALL
+  FROM fact_transactions f LEFT JOIN (SELECT DISTINCT flight_id, flight_status FROM dim_flights) fl USING (flight_id) GROUP BY ALL
 ), g AS (
   SELECT flight_status, basket_lines, count(*) AS baskets, sum(rev) AS rev FROM b GROUP BY ALL
 )
