@@ -25,8 +25,9 @@ SHINGLE = 5
 BANDS, BAND = 24, 5  # at similarity 0.85, a pair shares no band once in a million
 #: Places of a sketch; those after the bands only sharpen estimates of similarity.
 PLACES = 480
-#: Turns in which a bucket is compared with one of its documents before the rest are compared in pairs.
-PIVOTS = 4
+#: Most turns in which a bucket is compared with one of its documents before the rest are compared in pairs,
+#: and the share of all links so far that a turn has to add for another to follow.
+PIVOTS, WORTHWHILE = 8, 0.01
 #: Documents that a task compares with as many others at once; buckets up to SMALL are paired by a join.
 BLOCK, SMALL = 1000, 12
 
@@ -166,26 +167,28 @@ def group(docs: DataFrame, percent: int = 80) -> DataFrame:
     described = stored(add_columns(docs.select("doc_id", "text"), _describe, kinds, ["doc_id"]), "near_duplicates")
     sized = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = sized.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("id"))
-    firsts = sized.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")).distinct()
-    shared = firsts.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    firsts = sized.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
+    shared = firsts.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("band")
     buckets = stored(firsts.join(shared, "band", "left_semi"), "near_duplicates")
     asked = docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "text")
     sets = add_columns(asked, _sets, {"set": T.BinaryType()}, ["doc_id"]).select(F.col("doc_id").alias("id"), "set")
     sets = stored(sets.groupBy("id").agg(F.max_by("set", F.length("set")).alias("set")), "near_duplicates")
 
-    pairs = tested = links = None
     labels = buckets.select("id", F.col("id").alias("component")).limit(0)
-    for turn in range(PIVOTS + 1):
-        pairs = _with_pivot(buckets, labels, turn) if turn < PIVOTS else _rest(buckets, labels, sized, percent)
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near_duplicates")
-        tested = pairs if tested is None else tested.union(pairs)
-        if turn < PIVOTS and pairs.isEmpty():
-            continue
+    tested = links = labels.toDF("a", "b")
+    n_links = 0
+    for turn in range(PIVOTS):
+        pairs = stored(_with_pivot(buckets, labels, turn).join(tested, ["a", "b"], "left_anti"), "near_duplicates")
         found = stored(_linked(pairs, sets, percent), "near_duplicates")
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        labels = stored(smallest_reachable(links).withColumnRenamed("node", "id"), "near_duplicates")
+        tested, links = tested.union(pairs), links.union(found)
+        added = found.count()
+        n_links += added
+        if added <= WORTHWHILE * n_links:
+            break
+        labels = smallest_reachable(links).withColumnRenamed("node", "id")
+    pairs = stored(_rest(buckets, labels, sized, percent).join(tested, ["a", "b"], "left_anti"), "near_duplicates")
+    found = stored(_linked(pairs, sets, percent), "near_duplicates")
+    labels = smallest_reachable(links.union(found)).withColumnRenamed("node", "id")
 
     reached = classes.join(labels, "id", "left").select("fingerprint", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return described.join(reached, ["fingerprint", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
