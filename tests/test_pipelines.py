@@ -96,15 +96,33 @@ def test_incremental_merge_resumes_and_matches_batch_fact(spark, scratch):
     final = merge.merge_batches(spark, raw, scratch, batches_per_commit=1)
     assert collect(final, "tx_id", "line_no") == expected
     store = merge.FactStore(spark, scratch)
-    commits = store.last_commit()[0]
+    commits = len(store.log())
     again = merge.merge_batches(spark, raw, scratch, batches_per_commit=1)
-    assert store.last_commit()[0] == commits and collect(again, "tx_id", "line_no") == expected
+    assert len(merge.FactStore(spark, scratch).log()) == commits and collect(again, "tx_id", "line_no") == expected
     assert collect(merge.merge_versions(store.state(), raw).select("tx_id", "line_no", "tx_time"), "tx_id", "line_no") == \
         collect(store.state().select("tx_id", "line_no", "tx_time"), "tx_id", "line_no")
     rejected = store.quarantine()
     assert sorted(r["reason"] for r in rejected.collect()) == ["BAD_AMOUNT", "NULL_KEY"]
 
 
+def test_a_commit_writes_only_its_own_batch(spark, scratch):
+    raw = transactions(spark, _landing_rows())
+    merge.merge_batches(spark, raw, scratch)
+    written = merge.FactStore(spark, scratch).live_paths()
+    landed = [{r["d"] for r in spark.read.parquet(p).select(F.to_date("landed_at").alias("d")).collect()} for p in written]
+    assert len(written) > 2 and all(len(days) <= 1 for days in landed)
+
+
+def test_gathered_commits_leave_the_stored_fact_as_it_is(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "GATHER_AFTER", 2)
+    raw = transactions(spark, _landing_rows())
+    stored = merge.merge_batches(spark, raw, scratch)
+    store = merge.FactStore(spark, scratch)
+    assert any(entry["gathered"] for entry in store.log()) and len(store.live_paths()) <= 2
+    assert collect(stored, "tx_id", "line_no") == collect(silver.fact_transactions(raw), "tx_id", "line_no")
+    assert sorted(r["reason"] for r in store.quarantine().collect()) == ["BAD_AMOUNT", "NULL_KEY"]
+
+
 def test_stream_restarts_and_keeps_daily_totals_current(spark, scratch):
     raw = transactions(spark, _landing_rows())
     landing, store_root, checkpoint = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
