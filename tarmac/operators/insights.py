@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.joins import broadcast_if_small
 from tarmac.functions.money import cents, from_cents, money_ratio, ratio, round_div
-from tarmac.operators.enrich import promotion_rules
+from tarmac.operators.enrich import product_rules
 from tarmac.operators.silver import NORMAL, NO_PROMO
 
 
@@ -133,19 +132,11 @@ def nationality_category_preference(fact: DataFrame, customers: DataFrame, produ
 
 def promotion_uplift(fact: DataFrame, products: DataFrame, promos: DataFrame) -> DataFrame:
     """Units and revenue per line with and without each deal, on the lines it covers."""
-    lines = fact.select("product_sku", "qty", "net_amount", "disc_amount", "promo_id").join(
-        products.select("product_sku", "category", "item", "product_variant"), "product_sku", "left"
-    )
-    rules = broadcast_if_small(promotion_rules(promos))
-    with_rules = lines.join(rules, F.col("category") == F.col("_rule_category"), "inner")
-    covering = F.filter(
-        "_rules",
-        lambda r: (r["item"].isNull() | (r["item"] == F.col("item")))
-        & (r["variant"].isNull() | (r["variant"] == F.col("product_variant"))),
-    )
+    lines = fact.select("product_sku", "qty", "net_amount", "disc_amount", "promo_id")
+    with_rules = lines.join(product_rules(products, promos), "product_sku")
     covered = with_rules.select(
         "qty", "net_amount", "disc_amount", "promo_id",
-        F.explode(F.transform(covering, lambda r: r["promo_id"])).alias("rule_id"),
+        F.explode("_rules.promo_id").alias("rule_id"),
     )
     on_deal = F.col("promo_id") == F.col("rule_id")
     off_deal = F.col("promo_id") == NO_PROMO
