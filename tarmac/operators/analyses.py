@@ -171,7 +171,7 @@ def category_performance_tiers(tx: DataFrame, products: DataFrame) -> DataFrame:
             (F.col("_sales").cast("decimal(28,6)") / F.col("_n")).alias("_mean"),
         )
     )
-    threshold = means.select(F.avg("_mean")).scalar()
+    threshold = F.avg("_mean").over(Window.partitionBy())
     high = F.col("_mean") >= threshold
     return means.select(
         "category",
@@ -213,7 +213,7 @@ def item_velocity(tx: DataFrame, products: DataFrame) -> DataFrame:
 
 def _item_report(tx: DataFrame, products: DataFrame) -> DataFrame:
     m = _item_measures(item_sales_base(tx, products))
-    total = m.select(F.sum("_rev")).scalar()
+    total = F.sum("_rev").over(Window.partitionBy())
     return m.select(
         "item",
         F.col("_lines").alias("tx_count"),
@@ -254,7 +254,7 @@ def price_velocity_quartiles(tx: DataFrame, products: DataFrame) -> DataFrame:
     r = _item_report(tx, products)
     profit = F.col("_rev") - F.col("_cost")
     r = r.withColumn("_p", profit)
-    total_p = r.select(F.sum("_p")).scalar()
+    total_p = F.sum("_p").over(Window.partitionBy())
     by_price = Window.orderBy(F.col("avg_unit_price").desc_nulls_last(), F.col("item").asc_nulls_last())
     by_velocity = Window.orderBy(F.col("daily_velocity").desc_nulls_last(), F.col("item").asc_nulls_last())
     rev = F.col("_rev").cast("decimal(19,0)")  # squared below, which a long cannot hold

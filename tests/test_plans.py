@@ -44,3 +44,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_fact_dedup_limits_copies_before_the_shuffle(spark, sf001):
     text = plan_text(_fact(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("name", ["price_velocity_quartiles", "luxury_items", "category_margin_markdown", "category_volume_vs_revenue"])
+def test_shares_of_a_total_read_the_sale_lines_once(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "scalar-subquery" not in plan
