@@ -50,7 +50,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the line chunks that an earlier one has."""
+    """Every document without the runs of lines that an earlier one has."""
     return lines.remove_repeated(_read(spark, tables_dir, "documents")).select("doc_id", "text", "n_lines_removed")
 
 

@@ -1,118 +1,138 @@
 """Remove runs of lines that other documents, or the same one, already have.
 
-Lines are hashed, and hashes of two lines in a row choose where chunks
-start: at each place whose hash is smaller than both of its neighbours'.
-The choice depends on nearby lines alone, so a passage is cut alike wherever
-it stands, and no chunk inside it has fewer than two lines.  Chunks found
-more than once are compared byte by byte with their first occurrence.
+Any two neighbouring lines count as a run, so a longer one is found whole,
+whatever stands around it.  Hashes tell which pairs of lines recur in the
+corpus.  Each shard of documents sends every such pair once, with its first
+document, and pairs are then compared byte by byte.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.rows import free_name
-from tarmac.llm.words import Texts, mix, slices, span_hashes
-
-
-def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text position, first byte, end and number of lines of every chunk; line ends belong to their line."""
-    data, offsets = texts.data, texts.offsets
-    begins = np.zeros(len(data) + 1, bool)
-    begins[1:] = data == 10
-    begins[offsets] = True
-    starts = np.flatnonzero(begins[:-1])
-    if not len(starts):
-        return (starts,) * 4
-    ends = np.append(starts[1:], len(data))
-    owner = np.searchsorted(offsets, starts, "right") - 1
-    body = ends - (data[ends - 1] == 10)
-    hashes = span_hashes(data, starts, np.maximum(body, starts))
-    first = np.append(True, owner[1:] != owner[:-1])
-    pairs = hashes.copy()
-    pairs[1:] = np.where(first[1:], hashes[1:], mix(hashes[:-1] * np.uint64(3) + hashes[1:]))
-    cut = first.copy()
-    inner = np.arange(1, len(starts) - 1)
-    cut[inner] |= (pairs[inner] < pairs[inner - 1]) & (pairs[inner] < pairs[inner + 1]) & ~first[inner + 1]
-    begin = np.flatnonzero(cut)
-    return owner[begin], starts[begin], np.append(starts[begin[1:]], len(data)), np.diff(np.append(begin, len(starts)))
-
-
-def _trimmed(data: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Ends without the last line's line end, which a text's last chunk may lack."""
-    return np.maximum(ends - (data[ends - 1] == 10), starts)
+from tarmac.llm.rows import column
+from tarmac.llm.tally import SENT, dealt, received, sent, totals
+from tarmac.llm.words import IS_SPACE, Texts, mix, span_hashes
 
 
-def remove_repeated(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated multi-line chunks cut from ``text``, and ``n_lines_removed``.
+class Lines:
+    """The lines of several texts; line ends belong to their line, and a pair skips blank lines."""
+
+    def __init__(self, texts: Texts):
+        data, offsets = texts.data, texts.offsets
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:] = data == 10
+        begins[offsets] = True
+        self.data, self.starts = data, np.flatnonzero(begins[:-1])
+        self.ends = np.append(self.starts[1:], len(data)) if len(data) else self.starts
+        self.text_of = np.searchsorted(offsets, self.starts, "right") - 1
+        self.full = np.logical_or.reduceat(~IS_SPACE[data], self.starts) if len(data) else np.zeros(0, bool)
+        lines = np.flatnonzero(self.full)
+        same = self.text_of[lines[:-1]] == self.text_of[lines[1:]]
+        self.first, self.last = lines[:-1][same], lines[1:][same]
+
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the bytes of each pair begin and end, without the last line end, which a text may lack."""
+        ends = self.ends[self.last]
+        return self.starts[self.first], ends - (self.data[ends - 1] == 10)
+
+    def hashes(self) -> np.ndarray:
+        return span_hashes(self.data, *self.spans()) if len(self.first) else np.zeros(0, np.uint64)
 
-    Of equal chunks the first stays: the one in the smallest ``doc_id`` (null
-    first), earliest in its text.  Single lines are never removed.  Rows equal
-    in doc_id and text share one fate, a null text stays null, and every row
-    is returned, also with nothing left of its text.  Input columns named
-    ``n_lines_removed`` are replaced.
+
+def _distinct(group: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A shard's rows by ``doc_id``, null first; the distinct ones by id and text; and each row's place among these."""
+    group = group.take(pc.sort_indices(group, sort_keys=[("doc_id", "ascending"), ("key", "ascending")], null_placement="at_start")).combine_chunks()
+    new = np.ones(group.num_rows, bool)
+    keys, texts = (group[c].combine_chunks() for c in ("key", "text"))
+    new[1:] = pc.fill_null(pc.or_(pc.not_equal(keys[1:], keys[:-1]), pc.not_equal(texts[1:], texts[:-1])), True).to_numpy(zero_copy_only=False)
+    return group, group.filter(pa.array(new)), np.cumsum(new) - 1
+
+
+def remove_repeated(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated runs of two or more lines cut from ``text``, and ``n_lines_removed``.
+
+    Of equal runs the first stays: the one in the smallest ``doc_id`` (null
+    first), earliest in its text.  Runs are judged on the texts as given, so
+    they may overlap.  Every distinct line stays at least once, and a line
+    that recurs with other neighbours always stays.  Blank lines do not count
+    as lines of a run: those within one go with it, and the others only when
+    nothing else is left.  Rows equal in doc_id and text share one fate, a
+    null text stays null, and every row is returned, also with nothing left
+    of its text.  Input columns named ``n_lines_removed`` are replaced.
     """
     docs = docs.drop("n_lines_removed")
-    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
-
-    def hashed(batches):
-        for part in slices(batches):
-            t = Texts.of(part["text"])
-            owner, starts, ends, n = chunks(t)
-            some = n > 1
-            owner, starts, ends = owner[some], starts[some], ends[some]
-            place = starts - t.offsets[owner]
-            found = span_hashes(t.data, starts, _trimmed(t.data, ends, starts)) if len(starts) else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([part["key"].chunk(0).take(pa.array(owner)), pa.array(place), pa.array(found.view(np.int64))], names=["key", "place", "chunk"])
-
-    places = texts.where("text IS NOT NULL").mapInArrow(hashed, "key long, place long, chunk long").distinct()
-    repeated = places.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1").select("chunk")
-    wanted = places.join(repeated, "chunk", "left_semi").groupBy("key").agg(F.collect_list("place").alias("places"))
-
-    def cut_out(batches):
-        for part in slices(batches):
-            t = Texts.of(part["text"])
-            owner, starts, ends, n = chunks(t)
-            asked = [np.array(p) for p in part["places"].to_pylist()]
-            bounds = np.searchsorted(owner, np.arange(part.num_rows + 1))
-            rows = np.concatenate([a + np.flatnonzero(np.isin(starts[a:b] - t.offsets[i], p)) for i, (a, b, p) in enumerate(zip(bounds[:-1], bounds[1:], asked, strict=True))]).astype(np.int64)
-            owner, starts, ends = owner[rows], starts[rows], ends[rows]
-            bodies = [t.data[a:b].tobytes() for a, b in zip(starts, _trimmed(t.data, ends, starts), strict=True)]
-            taken = pa.array(owner)
-            yield pa.RecordBatch.from_arrays(
-                [part["key"].chunk(0).take(taken), part["doc_id"].chunk(0).take(taken), pa.array(starts - t.offsets[owner]), pa.array(ends - starts), pa.array(n[rows]), pa.array(bodies, pa.binary())],
-                names=["key", "doc_id", "place", "length", "lines", "body"],
-            )
-
-    id_type = docs.schema["doc_id"].dataType
-    schema = T.StructType(
-        [T.StructField("key", T.LongType()), T.StructField("doc_id", id_type)]
-        + [T.StructField(c, T.LongType()) for c in ("place", "length", "lines")]
-        + [T.StructField("body", T.BinaryType())]
-    )
-    bodies = keyed.join(wanted, "key").select("key", "row.doc_id", "row.text", "places").dropDuplicates(["key"]).mapInArrow(cut_out, schema)
-    first = bodies.groupBy("body").agg(F.min(F.struct("doc_id", "key", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    spare = bodies.join(first, "body").where(~F.struct("doc_id", "key", "place").eqNullSafe(F.col("first")))
-    removed = spare.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "length"))).alias("spans"), F.sum("lines").alias("n"))
-    kept, spans_name = docs.columns, free_name(docs, "spans")
-
-    def cut(batches):
-        for batch in batches:
-            texts = []
-            for text, spans in zip(batch["text"].to_pylist(), batch[spans_name].to_pylist(), strict=True):
-                if spans:
-                    body, left, last = text.encode(), [], 0
-                    for s in spans:
-                        left.append(body[last : s["place"]])
-                        last = s["place"] + s["length"]
-                    text = b"".join([*left, body[last:]]).decode()
-                texts.append(text)
-            yield pa.RecordBatch.from_arrays([pa.array(texts, batch["text"].type) if c == "text" else batch[c] for c in [*kept, "n_lines_removed"]], names=[*kept, "n_lines_removed"])
-
-    whole = keyed.join(removed, "key", "left").select("row.*", F.coalesce("n", F.lit(0)).alias("n_lines_removed"), F.col("spans").alias(spans_name))
-    return whole.mapInArrow(cut, T.StructType([*(docs.schema[c] for c in kept), T.StructField("n_lines_removed", T.LongType())]))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    carried = [f"other_{i}" for i in range(len(others))]
+    sharded, shards = dealt(docs.select("doc_id", "text", *(column(c).alias(n) for c, n in zip(others, carried, strict=True))))
+    buckets, id_type = max(1, shards // 4), docs.schema["doc_id"].dataType
+    texts = sharded.select("doc_id", "text", "key", "shard")
+
+    def count(group: pa.Table) -> pa.Table:
+        hashes = Lines(Texts.of(group["text"])).hashes()
+        return sent(group["shard"][0].as_py(), *np.unique(hashes, return_counts=True), buckets)
+
+    def send(group: pa.Table, answers: pa.Table) -> pa.Table:
+        """Each recurring pair of a shard once, with its first document and all its places as line numbers."""
+        _, rows, _ = _distinct(group)
+        lines = Lines(Texts.of(rows["text"]))
+        hashes = lines.hashes()
+        keys, place = np.unique(hashes, return_inverse=True)
+        some = np.flatnonzero(received(answers, keys, buckets)[place] > 1) if len(keys) else np.zeros(0, np.int64)
+        starts, ends = (x[some] for x in lines.spans())
+        bodies = pa.array([lines.data[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.large_binary()).dictionary_encode()
+        kinds = bodies.indices.to_numpy()
+        order = np.argsort(kinds, kind="stable")
+        cuts = np.flatnonzero(np.append(True, np.diff(kinds[order]) > 0)) if len(order) else order
+        first = some[order[cuts]]
+        places = np.stack([lines.first[some], lines.last[some]], 1).astype(np.int32)[order]
+        owners = pa.array(lines.text_of[lines.first[first]])
+        return pa.table(
+            {
+                "shard": pa.array(np.full(len(first), group["shard"][0].as_py() if group.num_rows else 0), pa.int32()),
+                "sorter": pa.array((mix(hashes[first]) % np.uint64(buckets)).astype(np.int32)),
+                "doc_id": rows["doc_id"].take(owners),
+                "key": rows["key"].take(owners),
+                "body": bodies.dictionary.cast(pa.binary()),
+                "places": pa.array([p.tobytes() for p in np.split(places, cuts[1:])][: len(first)], pa.binary()),
+            }
+        )
+
+    def compare(group: pa.Table) -> pa.Table:
+        """The places of all pairs but the first of each kind, and but those that overlap it."""
+        group = group.take(pc.sort_indices(group, sort_keys=[("doc_id", "ascending"), ("key", "ascending")], null_placement="at_start"))
+        kinds = group["body"].combine_chunks().dictionary_encode().indices.to_numpy()
+        places = group["places"].to_pylist()
+        for i in np.unique(kinds, return_index=True)[1]:
+            found = np.frombuffer(places[i], np.int32).reshape(-1, 2)
+            places[i] = found[found[:, 0] > found[0, 1]].tobytes()
+        some = [i for i, p in enumerate(places) if p]
+        return pa.table({"shard": group["shard"].take(pa.array(some, pa.int64())), "places": pa.array([places[i] for i in some], pa.binary())})
+
+    def remove(group: pa.Table, answers: pa.Table) -> pa.Table:
+        group, rows, row_of = _distinct(group)
+        texts = Texts.of(rows["text"])
+        lines, n = Lines(texts), rows.num_rows
+        places = np.frombuffer(b"".join(answers["places"].to_pylist()), np.int32).reshape(-1, 2)
+        over = np.bincount(places[:, 0], minlength=len(lines.starts) + 1) - np.bincount(places[:, 1] + 1, minlength=len(lines.starts) + 1)
+        gone = np.cumsum(over[:-1]) > 0
+        has = lambda some: np.bincount(lines.text_of[some], minlength=n) > 0
+        gone |= (has(gone) & ~has(lines.full & ~gone))[lines.text_of]
+        kept = np.repeat(~gone, lines.ends - lines.starts)
+        ends = np.append(0, np.cumsum(kept))[texts.offsets]
+        left = pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(texts.data[kept])])
+        left = pc.if_else(pc.is_valid(rows["text"]), left, pa.scalar(None, pa.large_string())).cast(group["text"].type)
+        removed = np.bincount(lines.text_of[gone], minlength=n)
+        return pa.table({"doc_id": group["doc_id"], "text": left.take(pa.array(row_of)), **{c: group[c] for c in carried}, "n_lines_removed": removed[row_of]})
+
+    recurring = totals(texts.groupBy("shard").applyInArrow(count, SENT)).where("shard >= 0").select("shard", "bucket", "totals")
+    pair = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("sorter", T.IntegerType()), T.StructField("doc_id", id_type), T.StructField("key", T.LongType()), T.StructField("body", T.BinaryType()), T.StructField("places", T.BinaryType())])
+    pairs = texts.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(send, pair)
+    repeats = pairs.groupBy("sorter").applyInArrow(compare, "shard int, places binary")
+    schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in sharded.schema if f.name not in ("key", "shard")), T.StructField("n_lines_removed", T.LongType())])
+    whole = sharded.groupBy("shard").cogroup(repeats.groupBy("shard")).applyInArrow(remove, schema)
+    return whole.toDF("doc_id", "text", *others, "n_lines_removed").select(*map(column, [*docs.columns, "n_lines_removed"]))

@@ -109,6 +109,27 @@ def test_repeated_line_chunks_keep_their_first_copy(spark):
     assert removed >= 12 and left.count("\n") == 20 - removed and set(left.split("\n")) <= set(shared.split("\n"))
 
 
+def test_repeated_runs_of_lines_go_whatever_stands_around_them(spark):
+    rng = random.Random(4)
+    texts: dict[int, str] = {}
+    for i in range(150):  # made up: few distinct lines, so that runs of two to five recur in other surroundings
+        texts[i] = "\n".join(f"line {min(rng.randrange(60), rng.randrange(60))}" + rng.choice(["", "", "\n"]) for _ in range(rng.randint(1, 12))) + rng.choice(["", "\n"])
+    first: dict[str, tuple[int, int]] = {}
+    want = {}
+    for i, text in texts.items():
+        rows = text.splitlines(keepends=True)
+        full, gone = [j for j, row in enumerate(rows) if row.strip()], set()
+        for a, b in zip(full, full[1:], strict=False):
+            doc, last = first.setdefault("".join(rows[a : b + 1]).removesuffix("\n"), (i, b))
+            if doc < i or a > last:
+                gone.update(range(a, b + 1))
+        if gone.issuperset(full):
+            gone = set(range(len(rows)))
+        want[i] = ("".join(row for j, row in enumerate(rows) if j not in gone), len(gone))
+    assert sum(0 < v[1] < 5 for v in want.values()) > 20
+    assert as_dict(lines.remove_repeated(spark.createDataFrame([*texts.items()], "doc_id long, text string"))) == want
+
+
 def test_quality_measures(docs):
     for r in quality.apply_policy(quality.ledger(docs)).collect():
         w = (dict(made_up())[r.doc_id] or "").encode().split()
