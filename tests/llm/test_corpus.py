@@ -130,6 +130,13 @@ def test_repeated_runs_of_lines_go_whatever_stands_around_them(spark):
     assert as_dict(lines.remove_repeated(spark.createDataFrame([*texts.items()], "doc_id long, text string"))) == want
 
 
+def test_copies_of_documents_go_with_their_first_line(spark):
+    rng = random.Random(6)
+    bodies = ["".join(f"body {i}, line {j}, {rng.random()}\n" for j in range(rng.randint(3, 6))) for i in range(40)]  # made up
+    found = as_dict(lines.remove_repeated(spark.createDataFrame([*enumerate(bodies + bodies)], "doc_id long, text string")))
+    assert found == {i: (bodies[i], 0) if i < 40 else ("", bodies[i - 40].count("\n")) for i in range(80)}
+
+
 def test_quality_measures(docs):
     for r in quality.apply_policy(quality.ledger(docs)).collect():
         w = (dict(made_up())[r.doc_id] or "").encode().split()
