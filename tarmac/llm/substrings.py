@@ -4,7 +4,10 @@ Texts are searched as bytes, whatever their words.  From every window of
 bytes the place with the smallest hash of a short string is sampled, and
 only windows whose sampled string recurs in the corpus are looked at
 further.  They travel, with the bytes around, to the shard of their sampled
-string, where equal windows therefore meet.  There, external induced sorting
+string, where equal windows therefore meet.  A piece of text that a shard of
+documents has several times travels once, and windows around a very common
+string are dealt by all their bytes, so that a passage found in many
+documents does not fill one task.  There, external induced sorting
 orders all suffixes, equal windows become neighbours, and the smallest
 document id among them tells which copies go.
 """
@@ -25,6 +28,8 @@ from tarmac.llm.words import Texts, mix, span_hashes
 WINDOW = 50
 SAMPLED = 16  # a power of two
 SHARD_BYTES = 1 << 20
+#: Strings sampled more often than this in the corpus are too many to compare all their surroundings in one task.
+OFTEN = 1 << 16
 _PLACE_BITS = np.uint64(31)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _FACTORS = mix(np.arange(1000, 1000 + SAMPLED, dtype=np.uint64)) | np.uint64(1)
@@ -64,6 +69,35 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def _once(texts: Texts, starts: np.ndarray, counts: np.ndarray, ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which runs of windows to compare with other shards', one of each kind, and what that says about the rest.
+
+    The run in the smallest document is chosen.  Equal ones in later documents
+    are copies in any case: the second result has the first window of each and
+    the one after its last.  Equal ones in the same document share the chosen
+    run's fate: the third has the chosen run's start and length, and the start
+    and length of each stretch that repeats it.
+    """
+    if not len(starts):
+        return starts, np.zeros((0, 2), np.int32), np.zeros((0, 4), np.int32)
+    prints = span_hashes(texts.data, starts, starts + counts + window - 1)
+    order = np.lexsort((starts, ids, prints))
+    new = np.append(True, prints[order][1:] != prints[order][:-1])
+    chosen = order[new]
+    like = chosen[np.cumsum(new) - 1]
+    later = ids[order] > ids[like]
+    copies = np.sort(order[later])
+    ends = starts[copies] + counts[copies]
+    apart = starts[copies][1:] != ends[:-1]
+    settled = np.stack([starts[copies][np.append(True, apart)[: len(copies)]], ends[np.append(apart, True)[: len(copies)]]], 1)
+    order, like = order[~later], like[~later]
+    goes_on = (like[1:] == like[:-1]) & (starts[order][1:] == (starts + counts)[order][:-1])
+    first = np.flatnonzero(np.append(True, ~goes_on))
+    repeats = np.stack([starts[like[first]], counts[like[first]], starts[order[first]], np.add.reduceat(counts[order], first)], 1)
+    repeats = repeats[(repeats[:, :2] != repeats[:, 2:]).any(1)]
+    return np.sort(chosen), settled.astype(np.int32), repeats.astype(np.int32)
+
+
 def _earlier(pieces: np.ndarray, lengths: np.ndarray, docs: np.ndarray, window: int) -> np.ndarray:
     """For every window of every piece, whether a piece of a smaller document has it too."""
     begins = np.cumsum(lengths) - lengths
@@ -108,7 +142,7 @@ def _earlier(pieces: np.ndarray, lengths: np.ndarray, docs: np.ndarray, window:
     return least[_spread(first, counts)] < np.repeat(docs, counts)
 
 
-def remove_copied(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_copied(docs: DataFrame, window: int = WINDOW, often: int = OFTEN) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``body``, the bytes left.
 
     A byte goes if a string of ``window`` bytes over it also starts in a
@@ -133,21 +167,36 @@ def remove_copied(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         texts = Texts.of(group["text"])
         starts, counts, strings = _runs(texts, window)
         keys, place = np.unique(strings, return_inverse=True)
-        again = received(answers, keys, buckets)[place] > 1 if len(keys) else np.zeros(0, bool)
-        sorter = (mix(strings[again]) % np.uint64(sorters)).astype(np.int64)
-        order = np.argsort(sorter, kind="stable")
-        starts, counts, cuts = starts[again][order], counts[again][order], np.searchsorted(sorter[order], np.arange(sorters + 1))
+        total = received(answers, keys, buckets)[place] if len(keys) else np.zeros(0, np.int64)
+        some, common = (total > 1) & (total <= often), total > max(often, 1)
+        single = _spread(starts[common], counts[common])
+        if len(single):
+            strings = np.append(strings[some], span_hashes(texts.data, single, single + window))
+            starts, counts = np.append(starts[some], single), np.append(counts[some], np.ones_like(single))
+            order = np.argsort(starts)
+            starts, counts, strings = starts[order], counts[order], strings[order]
+        else:
+            starts, counts, strings = starts[some], counts[some], strings[some]
         ids = _ids(group)[np.searchsorted(texts.offsets, starts, "right") - 1]
+        chosen, settled, repeats = _once(texts, starts, counts, ids, window)
+        sorter = (mix(strings[chosen]) % np.uint64(sorters)).astype(np.int64)
+        order = np.argsort(sorter, kind="stable")
+        chosen, cuts = chosen[order], np.searchsorted(sorter[order], np.arange(sorters + 1))
+        starts, counts, ids = starts[chosen], counts[chosen], ids[chosen]
+        shard = group["shard"][0].as_py()
         rows = [
-            (group["shard"][0].as_py(), s, texts.data[_spread(starts[a:b], counts[a:b] + window - 1)].tobytes(), *(x[a:b].astype(t).tobytes() for x, t in ((starts, np.int32), (counts, np.uint8), (ids, np.int64))))
+            (shard, s, texts.data[_spread(starts[a:b], counts[a:b] + window - 1)].tobytes(), *(x[a:b].astype(t).tobytes() for x, t in ((starts, np.int32), (counts, np.uint8), (ids, np.int64))), None, None)
             for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
             if b > a
         ]
-        columns = zip(*rows, strict=True) if rows else [[]] * 6
-        return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int32()] * 2 + [pa.binary()] * 4, strict=True)], names=["shard", "sorter", "pieces", "starts", "counts", "ids"])
+        # What the shard knows by itself passes the comparison in a group of its own.
+        rows.append((shard, -1 - shard, None, None, None, None, settled.tobytes(), repeats.tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] * 2 + [pa.binary()] * 6, strict=True)], names=["shard", "sorter", "pieces", "starts", "counts", "ids", "settled", "repeats"])
 
     def compare(group: pa.Table) -> pa.Table:
-        """The spans of each shard's text that windows of smaller documents cover."""
+        """The windows of each shard's text that smaller documents have, as first ones and those after the last."""
+        if group["sorter"][0].as_py() < 0:
+            return group.select(["shard", "settled", "repeats"]).rename_columns(["shard", "spans", "repeats"])
         read = lambda name, kind: [np.frombuffer(x, kind) for x in group[name].to_pylist()]
         counts, starts = [c.astype(np.int64) for c in read("counts", np.uint8)], read("starts", np.int32)
         gone = _earlier(np.concatenate(read("pieces", np.uint8)), np.concatenate(counts) + window - 1, np.concatenate(read("ids", np.int64)), window)
@@ -155,19 +204,24 @@ def remove_copied(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for s, c, g in zip(starts, counts, np.split(gone, np.cumsum([c.sum() for c in counts])[:-1]), strict=True):
             places = np.sort(_spread(s.astype(np.int64), c)[g])
             cut = np.flatnonzero(np.diff(places) > 1)
-            spans = np.stack([places[np.append(0, cut + 1)], places[np.append(cut, -1)] + window], 1) if len(places) else np.zeros((0, 2))
+            spans = np.stack([places[np.append(0, cut + 1)], places[np.append(cut, -1)] + 1], 1) if len(places) else np.zeros((0, 2))
             back.append(spans.astype(np.int32).tobytes())
-        return pa.table({"shard": group["shard"], "spans": pa.array(back, pa.binary())})
+        return pa.table({"shard": group["shard"], "spans": pa.array(back, pa.binary()), "repeats": pa.array([b""] * len(back), pa.binary())})
 
-    pieces = sharded.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(send, "shard int, sorter int, pieces binary, starts binary, counts binary, ids binary")
-    compared = pieces.groupBy("sorter").applyInArrow(compare, "shard int, spans binary")
+    pieces = sharded.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(send, "shard int, sorter int, pieces binary, starts binary, counts binary, ids binary, settled binary, repeats binary")
+    compared = pieces.groupBy("sorter").applyInArrow(compare, "shard int, spans binary, repeats binary")
 
     def remove(group: pa.Table, answers: pa.Table) -> pa.Table:
         group = group.sort_by("key")
         texts = Texts.of(group["text"])
         spans = np.frombuffer(b"".join(answers["spans"].to_pylist()), np.int32).reshape(-1, 2)
         over = np.bincount(spans[:, 0], minlength=len(texts.data) + 1) - np.bincount(spans[:, 1], minlength=len(texts.data) + 1)
-        gone = np.cumsum(over[:-1]) > 0
+        copied = np.cumsum(over[:-1]) > 0
+        source, period, start, length = np.frombuffer(b"".join(answers["repeats"].to_pylist()), np.int32).reshape(-1, 4).astype(np.int64).T
+        at = _spread(start, length)
+        copied[at] = copied[np.repeat(source, length) + (at - np.repeat(start, length)) % np.repeat(period, length)]
+        sums = np.append(0, np.cumsum(copied))
+        gone = sums[1:] > sums[np.maximum(np.arange(1, len(sums)) - window, 0)]
         sums = np.append(0, np.cumsum(gone))
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]

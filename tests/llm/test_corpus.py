@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarmac.llm import decontaminate, hidden_markov, languages, lines, mixing, near_duplicates, passages, quality, substrings, suffixes, toxicity
+from tarmac.llm.words import Texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy_no string, spans string"
 
@@ -67,6 +69,35 @@ def test_copied_strings(docs):
     assert {k: (*v[:3], bytes(v[3])) for k, v in as_dict(substrings.remove_copied(docs)).items()} == want
 
 
+@pytest.mark.parametrize("often", [1, 4, 1 << 16])
+def test_copied_strings_that_are_very_common(spark, often):
+    rng = random.Random(8)
+    noise = lambda: "".join(rng.choices("abcdefgh ", k=rng.randint(0, 90)))
+    shared = noise() + noise() + "x" * 70
+    # Made up: a passage in most texts, long runs of one byte or of a few, and ids that recur or are null.
+    rows = [(None if i == 7 else i // 2 if i > 50 else i, noise() + (shared if i % 3 else "") + noise() + "=" * rng.randint(0, 200) + "-+ " * rng.randint(0, 40) + noise()) for i in range(80)]
+    first: dict[str, int] = {}
+    for key, text in rows:
+        for i in range(len(text) - 49):
+            first[text[i : i + 50]] = min(-1 if key is None else key, first.get(text[i : i + 50], 99))
+    want = []
+    for key, text in rows:
+        gone = {j for i in range(len(text) - 49) if first[text[i : i + 50]] < (-1 if key is None else key) for j in range(i, i + 50)}
+        want.append((-1 if key is None else key, len(gone), "".join(x for i, x in enumerate(text) if i not in gone)))
+    found = substrings.remove_copied(spark.createDataFrame(rows, "doc_id long, text string"), often=often).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_removed, bytes(r.body).decode()) for r in found) == sorted(want)
+
+
+def test_copies_in_a_shard_are_compared_once():
+    def sent(n: int) -> int:
+        texts = Texts.of(pa.array(["made up passage number one, " * 3 + "=" * 500] * n))
+        starts, counts, _ = substrings._runs(texts, 50)
+        ids = np.searchsorted(texts.offsets, starts, "right")
+        return len(substrings._once(texts, starts, counts, ids, 50)[0])
+
+    assert sent(1) == sent(300) < 150
+
+
 @pytest.mark.parametrize("most", [40, 1 << 20])
 def test_suffixes_are_sorted_in_memory_and_on_disk(most):
     rng = np.random.default_rng(1)
