@@ -9,7 +9,9 @@ exact containment in the whole document decides.
 
 An item whose containment is at least 0.8 is missed with a probability of
 about one in a million (a fifth of the window's and the item's shingles are
-shared, and none of the functions shows it).
+shared, and none of the functions shows it).  One or two shingles are too few
+for that, so items with no more are looked up by the shingles themselves, and
+items shorter than a shingle by all their words.
 """
 
 from __future__ import annotations
@@ -29,25 +31,23 @@ SHINGLE = 5
 CONTAINMENT = 0.8
 FUNCTIONS = 64
 SMALLEST = 8
+#: Items of no more distinct shingles than this are looked up exactly.
+FEW = 2
 #: Items and bytes of their text that are sent to all tasks at once; a larger benchmark takes several passes.
 BLOCK_ITEMS, BLOCK_BYTES = 10_000, 8 << 20
 
 _FACTORS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(Texts.of(column, lower=True))
+def _index(texts: list[str]) -> tuple[list[np.ndarray], dict[int, tuple[np.ndarray, np.ndarray]], dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """Each item's distinct shingles, by window size the sorted minima with their items, and by number of words the hashes to look up."""
+    words = Words.of(Texts.of(pa.array(texts, pa.string()), lower=True))
     at, hashes = words.grams(SHINGLE)
-    return words.text_of[at], hashes
-
-
-def _index(texts: list[str]) -> tuple[list[np.ndarray], dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """Each item's distinct shingles, and by window size the sorted minima with their items."""
-    at, hashes = distinct_per_text(*_shingles(pa.array(texts, pa.string())))
+    at, hashes = distinct_per_text(words.text_of[at], hashes)
     sets = np.split(hashes, np.searchsorted(at, np.arange(1, len(texts))))
     by_size: dict[int, list[tuple[np.ndarray, int]]] = {}
     for i, found in enumerate(sets):
-        if len(found):
+        if len(found) > FEW:
             size = max(SMALLEST, 1 << math.ceil(math.log2(len(found))))
             by_size.setdefault(size, []).append(((found[:, None] * _FACTORS).min(0), i))
     index = {}
@@ -55,7 +55,25 @@ def _index(texts: list[str]) -> tuple[list[np.ndarray], dict[int, tuple[np.ndarr
         minima = np.concatenate([m for m, _ in entries])
         order = np.argsort(minima)
         index[size] = minima[order], np.repeat([i for _, i in entries], FUNCTIONS)[order]
-    return sets, index
+    exact = {}
+    few = np.bincount(at, minlength=len(texts)) <= FEW
+    for k in range(1, SHINGLE + 1):
+        first, hashes = words.grams(k)
+        items = words.text_of[first]
+        some = few[items] if k == SHINGLE else words.counts[items] == k
+        if some.any():
+            order = np.argsort(hashes[some])
+            exact[k] = hashes[some][order], items[some][order]
+    return sets, index, exact
+
+
+def _looked_up(words: Words, k: int, known: np.ndarray, items: np.ndarray) -> set[tuple[int, int]]:
+    """Texts and items that share a run of k words."""
+    first, hashes = words.grams(k)
+    low = np.searchsorted(known, hashes)
+    hit = known[np.minimum(low, len(known) - 1)] == hashes
+    pairs = np.unique(np.stack([words.text_of[first[hit]], low[hit]], 1), axis=0)
+    return {(int(text), int(i)) for text, a in pairs for i in items[a : np.searchsorted(known, known[a], "right")]}
 
 
 def _block_starts(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,30 +109,39 @@ def _candidates(at: np.ndarray, hashes: np.ndarray, n: int, index: dict) -> set[
         size *= 2
 
 
-def _search(part: pa.Table, sets: list[np.ndarray], index: dict, containment: float) -> list[list[tuple[int, float]]]:
+def _search(part: pa.Table, sets: list[np.ndarray], index: dict, exact: dict, containment: float) -> list[list[tuple[int, float]]]:
     """For each text, the items it holds with their containment."""
     found: list[list[tuple[int, float]]] = [[] for _ in range(part.num_rows)]
-    at, hashes = _shingles(part["text"])
-    if not len(at) or not index:
-        return found
+    words = Words.of(Texts.of(part["text"], lower=True))
+    at, hashes = words.grams(SHINGLE)
+    at = words.text_of[at]
+    candidates = _candidates(at, hashes, part.num_rows, index) if len(at) and index else set()
+    for k, (known, items) in exact.items():
+        pairs = _looked_up(words, k, known, items)
+        if k == SHINGLE:
+            candidates |= pairs
+        else:
+            for text, item in pairs:
+                found[text].append((item, 1.0))
     cuts = np.searchsorted(at, np.arange(part.num_rows + 1))
     last, own = -1, hashes[:0]
-    for text, item in sorted(_candidates(at, hashes, part.num_rows, index)):
+    for text, item in sorted(candidates):
         if text != last:
             last, own = text, np.unique(hashes[cuts[text] : cuts[text + 1]])
         place = np.minimum(np.searchsorted(own, sets[item]), len(own) - 1)
         share = float((own[place] == sets[item]).mean())
         if share >= containment:
             found[text].append((item, share))
-    return found
+    return [sorted(f) for f in found]
 
 
 def mark_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``items_held``, an array of ``item_id`` and ``containment``.
 
     Containment is the share of an item's distinct five-word shingles, A-Z in
-    lower case, that the document has.  Items of fewer than five words have
-    none and match nothing; nor does a null or empty text.  Items repeated
+    lower case, that the document has.  An item of fewer than five words is
+    held, with 1, where all its words follow each other; one without words, or
+    a null or empty text, matches nothing.  Items repeated
     with the same id count once.  An input column named ``items_held`` is
     replaced.
     """
@@ -130,8 +157,8 @@ def mark_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
         earlier = ["items_held"] if block else []
 
         def compute(part: pa.Table, sent=sent, earlier=earlier) -> list[pa.Array]:
-            ids, sets, index = sent.value
-            found = _search(part, sets, index, containment)
+            ids, *known = sent.value
+            found = _search(part, *known, containment)
             before = part["items_held"].to_pylist() if earlier else [[]] * part.num_rows
             kind = pa.list_(pa.struct([("item_id", ids.type), ("containment", pa.float64())]))
             return [pa.array([[*b, *({"item_id": ids[i].as_py(), "containment": s} for i, s in f)] for b, f in zip(before, found, strict=True)], kind)]

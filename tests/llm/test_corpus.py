@@ -131,6 +131,14 @@ def test_benchmark_items_are_found_inside_long_texts(spark, docs):
     assert held[1] == [(7, 1.0)] and held[0] == [] and len(held) == docs.count()
 
 
+def test_short_benchmark_items_are_always_found(spark):
+    words = [f"w{i}" for i in range(4000)]  # made up
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "w1 w3 w5 w7"), (3, None)], "doc_id long, text string")
+    items = [(i, " ".join(words[i : i + 1 + i % 6])) for i in range(3900)] + [(5000, "w1 w3"), (5001, "w3 w1"), (5002, " ")]
+    held = {r.doc_id: {i.item_id for i in r.items_held} for r in decontaminate.mark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert held == {1: set(range(3900)), 2: {5000}, 3: set()}
+
+
 def test_repeated_line_chunks_keep_their_first_copy(spark):
     shared = "".join(f"line number {i}\n" for i in range(20))  # chunks at its ends may reach beyond it
     given = spark.createDataFrame([(1, shared + "own"), (2, shared), (3, None), (4, "line number 0\n"), (5, "")], "doc_id long, text string")
