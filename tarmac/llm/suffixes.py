@@ -1,11 +1,12 @@
-"""Sort all suffixes of many short texts, keeping only a part of them in memory.
+"""Sort all suffixes of many short texts, with queues that can go to disk.
 
 This is induced sorting.  A suffix is small if it is smaller than the one
 after it, and large otherwise; those small ones that follow a large one are
 sorted first.  From them, one pass in ascending order puts all large suffixes
 in their place, and one in descending order all small ones: each suffix,
 when its turn comes, sends the one before it to the queue of that one's first
-letter.  The queues hold positions, and write them to disk beyond a bound.
+letter.  The queues hold positions, and write them to disk beyond a bound;
+the texts and a few values for each suffix stay in memory.
 
 The suffixes to start from are sorted by the same two passes as far as the
 next of them, then by names given to pairs of these stretches, to pairs of
