@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm import conversations as conversation_repair
 from tarmac.llm import decontaminate, hidden_markov, languages, lines, mixing, near_duplicates, passages, quality, substrings, toxicity
 from tarmac.llm.rows import is_in_fold
 
@@ -79,3 +80,10 @@ def copied_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's bytes without strings of 50 or more that an earlier one has, as counts and a digest."""
     left = substrings.remove_copied(_read(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("body", 256).alias("kept_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with every conversation and its cheapest repair, with a digest of the repaired turns."""
+    found = conversation_repair.repair(turns, conversations)
+    text = F.array_join(F.expr("transform(repaired, t -> concat(t.role, ':', t.text))"), "\n")
+    return found.select(*(c for c in found.columns if c != "repaired"), F.sha2(text, 256).alias("repaired_sha256"))
