@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import conversations as conversation_repair
-from tarmac.llm import decontaminate, hidden_markov, languages, lines, mixing, near_duplicates, passages, quality, substrings, toxicity
+from tarmac.llm import decontaminate, divergence, hidden_markov, languages, lines, mixing, near_duplicates, passages, quality, substrings, toxicity
 from tarmac.llm.rows import is_in_fold
 
 
@@ -87,3 +87,8 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
     found = conversation_repair.repair(turns, conversations)
     text = F.array_join(F.expr("transform(repaired, t -> concat(t.role, ':', t.text))"), "\n")
     return found.select(*(c for c in found.columns if c != "repaired"), F.sha2(text, 256).alias("repaired_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source differs from the others of its language, and by which terms."""
+    return divergence.audit(_read(spark, tables_dir, "documents"))
