@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -85,7 +84,6 @@ def _edits(initial: str, fault: str) -> Ways:
     return ways + [(state, to, REROLE + extra, "R") for state, (_, to) in MADE.items()]
 
 
-@lru_cache(1 << 16)
 def ways_through(shape: str) -> Ways:
     """The cheapest repair of a stretch between any two states; ``shape`` has the initial and the fault of each turn."""
     turns = [_edits(*shape[i : i + 2]) for i in range(0, len(shape), 2)]
@@ -146,7 +144,9 @@ WAYS = "array<struct<start int, end int, cost long, edits string>>"
 
 def _solve(batches):
     for batch in batches:
-        found = [ways_through(shape) for shape in batch["shape"].to_pylist()]
+        shapes = batch["shape"].to_pylist()
+        known = {shape: ways_through(shape) for shape in set(shapes)}
+        found = [known[shape] for shape in shapes]
         ways = [[dict(zip(("start", "end", "cost", "edits"), way, strict=True)) for way in some] for some in found]
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("cost", pa.int64()), ("edits", pa.string())]))
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ways, kind)], [*batch.schema.names, "ways"])

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import conversations as conversation_repair
-from tarmac.llm import decontaminate, divergence, hidden_markov, languages, lines, mixing, near_duplicates, passages, quality, substrings, toxicity
+from tarmac.llm import decontaminate, divergence, hidden_markov, languages, lines, mixing, near_duplicates, passages, quality, substrings, token_ids, toxicity
 from tarmac.llm.rows import is_in_fold
+from tarmac.session import new_work_dir
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -92,3 +96,16 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each source differs from the others of its language, and by which terms."""
     return divergence.audit(_read(spark, tables_dir, "documents"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum, as read back from the corpus's files of token ids.
+
+    ``tokenizer`` is the path of a tokenizer's definition, by default that of
+    the 50,000-word byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    definition = Path(tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").read_text()
+    docs, path = _read(spark, tables_dir, "documents"), new_work_dir(spark, "token_ids")
+    token_ids.write(docs, definition, path)
+    found = token_ids.read(spark, path, docs.schema["doc_id"].dataType.simpleString())
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
