@@ -33,7 +33,9 @@ _CONFIDENCE, _SUREST, _NEXT = np.uint32(24), np.uint32(3), np.uint32(1)
 
 def shares_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ids and the share of each, at least 1."""
-    found, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    found = np.flatnonzero(counts)
+    counts = counts[found]
     shares = 1 + counts * ((1 << SHARES) - len(found)) // max(1, len(ids))
     if len(found):
         shares[counts.argmax()] += (1 << SHARES) - shares.sum()
@@ -94,10 +96,12 @@ def encode(ids: np.ndarray) -> tuple[list[bytes], np.ndarray, tuple[np.ndarray,
     known, shares = shares_of(ids)
     ends = np.cumsum(shares, dtype=np.uint64)
     blocks = -(-len(ids) // BLOCK)
-    table = np.zeros(blocks * BLOCK, np.uint32)
-    table[: len(ids)] = ids
-    place = np.searchsorted(known, table).astype(np.int32).reshape(blocks, BLOCK).T.copy()
-    steps = table.reshape(blocks, BLOCK).T.copy()
+    steps = np.zeros((BLOCK, blocks), np.uint32)
+    whole = len(ids) // BLOCK
+    steps[:, :whole] = ids[: whole * BLOCK].reshape(whole, BLOCK).T
+    steps[: len(ids) - whole * BLOCK, whole:] = ids[whole * BLOCK :, None]
+    place = np.zeros(int(known[-1]) + 1 if len(known) else 1, np.int64)
+    place[known] = np.arange(len(known))
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, np.uint64(2**64 - 1))
     out, size = np.zeros((blocks, 2 * BLOCK + 8), np.uint16), np.zeros(blocks, np.int64)
     contexts = _Contexts(blocks)
@@ -113,7 +117,7 @@ def encode(ids: np.ndarray) -> tuple[list[bytes], np.ndarray, tuple[np.ndarray,
         other = np.flatnonzero(~(is_two | is_one))
         from_here = down + np.where(is_two, _0, for_two)
         wide = np.where(is_two, for_two, for_one)
-        own = place[t, other]
+        own = place[now[other]]
         left = for_one[other]
         unit = (rest[other] - left) >> _SHARES
         from_here[other] += left + unit * (ends[own] - shares[own])

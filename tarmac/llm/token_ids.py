@@ -14,12 +14,13 @@ token, and coded blocks with a checksum each (``id_coder``):
     blocks   one after the other
     1 byte   line feed
 
-Numbers are little-endian.  A run ends with the document that fills it.
+Numbers are little-endian.  A run holds whole documents.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import struct
 from collections.abc import Iterator
 from itertools import chain
@@ -30,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm.id_coder import BLOCK, decode, encode
+from tarmac.llm.id_coder import decode, encode
 from tarmac.llm.words import Texts, slices
 
 MAGIC, _HEADER, _SIZES = b"TID1", "<4s4q", "<3q"
-#: Tokens in a run, whose blocks are coded side by side.
-RUN = 4096 * BLOCK
+#: Text in a run, about; a longer text is a run of its own.
+RUN_BYTES = 12 << 20
 #: Text in a file, at most about; smaller corpora get a file for each core if it holds the lesser size.
 LARGEST_FILE, SMALLEST_FILE = 256 << 20, 16 << 20
 
@@ -44,6 +45,7 @@ _tokenizers: dict[str, Tokenizer] = {}
 
 
 def _tokenizer(definition: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     if definition not in _tokenizers:
         _tokenizers[definition] = Tokenizer.from_str(definition)
     return _tokenizers[definition]
@@ -156,16 +158,10 @@ def write(docs: DataFrame, tokenizer: str, path: str, end: int = 0) -> None:
     files = max(1, -(-size // LARGEST_FILE), min(spark.sparkContext.defaultParallelism, size // SMALLEST_FILE))
 
     def run(batches):
-        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
-        packed_up = lambda: pa.RecordBatch.from_pydict({"run": [packed(pa.concat_arrays([h[0] for h in held]), *(np.concatenate([h[i] for h in held]) for i in (1, 2)))]})
-        for part in slices(batches):
+        for part in slices(batches, most=RUN_BYTES):
             found, begins = tokenize(part["text"], tokenizer)
-            held.append((part["doc_id"].combine_chunks(), np.diff(begins) + 1, np.insert(found, begins[1:], end).astype(np.uint32)))
-            if sum(len(h[2]) for h in held) >= RUN:
-                yield packed_up()
-                held.clear()
-        if held:
-            yield packed_up()
+            ids = np.insert(found, begins[1:], end)
+            yield pa.RecordBatch.from_pydict({"run": [packed(part["doc_id"].combine_chunks(), np.diff(begins) + 1, ids)]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     # A text file takes bytes as they are and ends each row with a line feed.
