@@ -38,7 +38,7 @@ MAGIC, _HEADER, _SIZES = b"TID1", "<4s4q", "<3q"
 #: Text in a run, about; a longer text is a run of its own.
 RUN_BYTES = 12 << 20
 #: Text in a file, at most about; smaller corpora get a file for each core if it holds the lesser size.
-LARGEST_FILE, SMALLEST_FILE = 256 << 20, 16 << 20
+LARGEST_FILE, SMALLEST_FILE = 64 << 20, 16 << 20
 
 
 _tokenizers: dict[str, Tokenizer] = {}
