@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import analyses, approx, audits, enrich, gold, insights, integrity, sampling, silver, summaries
+from tarmac.operators import analyses, approx, associations, audits, enrich, forecast, gold, insights, integrity, restatement, sampling, segments, silver, summaries
 from tarmac.plans import merge, publish, refresh
 from tarmac.plans import tables as tables_plan
 from tarmac.session import new_work_dir
@@ -382,6 +382,40 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.basket_size_distribution(fact, flights)
 
 
+def item_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, _, products, _ = _star(spark, tables_dir)
+    return associations.item_association_rules(fact, products)
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restatement.month_close_restatement(_tables(spark, tables_dir).raw_transactions)
+
+
+def departure_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, flights, _, _ = _star(spark, tables_dir)
+    return insights.departure_lead_time(fact, flights)
+
+
+def shopper_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, _, _, _ = _star(spark, tables_dir)
+    return segments.shopper_segments(fact)
+
+
+def item_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, flights, products, _ = _star(spark, tables_dir)
+    return forecast.item_demand_forecast(fact, products, flights)
+
+
+def delay_value_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, _, flights, _, _ = _star(spark, tables_dir)
+    return insights.delay_value_significance(fact, flights)
+
+
+def seasonal_hero_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, customers, _, products, events = _star(spark, tables_dir)
+    return insights.seasonal_hero_products(fact, customers, products, events)
+
+
 # Approximate reports ------------------------------------------------------
 
 def approx_daily_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:

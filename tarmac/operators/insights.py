@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.money import cents, from_cents, money_ratio, ratio, round_div
+from tarmac.functions.stats import t_upper_tail
 from tarmac.operators.enrich import product_rules
 from tarmac.operators.silver import NORMAL, NO_PROMO
 
@@ -286,3 +287,106 @@ def basket_size_distribution(fact: DataFrame, flights: DataFrame) -> DataFrame:
         from_cents("_rev").alias("revenue"),
         ratio(F.col("baskets"), per_status, 2, 100).alias("basket_share_pct"),
     )
+
+
+def departure_lead_time(fact: DataFrame, flights: DataFrame) -> DataFrame:
+    """Baskets and revenue by how long before departure they were sold, in half hours, per flight status.
+
+    A line belongs to the next departure of its flight at or after the sale.
+    A flight's departures travel as one array, so a flight listed several
+    times neither repeats its lines nor pairs each with every departure.
+    Lines without such a departure form a group of their own.
+    """
+    departures = (
+        flights.where("flight_id IS NOT NULL AND departure_timestamp IS NOT NULL")
+        .groupBy("flight_id")
+        .agg(F.collect_list(F.struct("departure_timestamp", "flight_status")).alias("_departures"))
+    )
+    upcoming = F.filter("_departures", lambda d: d["departure_timestamp"] >= F.col("tx_timestamp"))
+    lines = fact.select("tx_id", "flight_id", "tx_timestamp", "net_amount").join(departures, "flight_id", "left")
+    lines = lines.withColumn("_next", F.array_min(upcoming))
+    minutes = F.timestamp_diff("MINUTE", F.col("tx_timestamp"), F.col("_next.departure_timestamp"))
+    grouped = lines.groupBy(
+        F.col("_next.flight_status").alias("flight_status"), (F.floor(minutes / 30) * 30).cast("int").alias("lead_from_min")
+    ).agg(F.countDistinct("tx_id").alias("baskets"), F.sum(cents("net_amount")).alias("_rev"))
+    of_status = F.sum("_rev").over(Window.partitionBy("flight_status"))
+    return grouped.select(
+        "flight_status", "lead_from_min", "baskets", from_cents("_rev").alias("revenue"), ratio(F.col("_rev"), of_status, 2, 100).alias("revenue_share")
+    )
+
+
+def delay_value_significance(fact: DataFrame, flights: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Welch's t-test of whether baskets of delayed flights are worth more than those of flights on time.
+
+    A basket counts if all departures of its lines' flights share one status.
+    Sums and sums of squares are whole numbers, so the variances don't suffer
+    from cancellation.  The test is NULL with fewer than two baskets on a
+    side or with no variance on both.
+    """
+    statuses = flights.groupBy("flight_id").agg(F.min("flight_status").alias("_first"), F.max("flight_status").alias("_last"))
+    baskets = (
+        fact.select("tx_id", "flight_id", "net_amount")
+        .join(statuses, "flight_id", "left")
+        .groupBy("tx_id")
+        .agg(F.sum(cents("net_amount")).alias("_value"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        .where("_first = _last")
+    )
+    value = F.col("_value").cast("decimal(19,0)")
+    sides = {"delayed": "DELAYED", "on_time": "ON TIME"}
+    sums = baskets.agg(*(
+        expr.alias(f"{side}_{name}")
+        for side, status in sides.items()
+        for name, expr in {
+            "baskets": F.count_if(F.col("_first") == status),
+            "sum": F.sum(F.when(F.col("_first") == status, value)),
+            "squares": F.sum(F.when(F.col("_first") == status, value * value)),
+        }.items()
+    ))
+    mean, error = {}, {}  # in money, and the squared standard error of the mean
+    for side in sides:
+        n, total, squares = F.col(f"{side}_baskets"), F.col(f"{side}_sum"), F.col(f"{side}_squares")
+        mean[side] = F.when(n > 0, total.cast("double") / n / 100)
+        spread = n.cast("decimal(18,0)") * squares.cast("decimal(38,0)") - total.cast("decimal(19,0)") * total.cast("decimal(19,0)")
+        error[side] = F.when(n > 1, spread.cast("double") / n / n / (n - 1) / 10_000)
+    both = error["delayed"] + error["on_time"]
+    t = F.when(both > 0, (mean["delayed"] - mean["on_time"]) / F.sqrt(both))
+    parts = sum((F.pow(error[side], F.lit(2)) / (F.col(f"{side}_baskets") - 1) for side in sides), F.lit(0.0))
+    tested = sums.select(
+        "delayed_baskets", "on_time_baskets",
+        mean["delayed"].alias("delayed_mean"), mean["on_time"].alias("on_time_mean"), (mean["delayed"] - mean["on_time"]).alias("mean_difference"),
+        t.alias("t_statistic"), F.when(both > 0, F.pow(both, F.lit(2)) / parts).alias("degrees_of_freedom"),
+    )
+    tail = F.udf(lambda t, degrees: t_upper_tail(t, degrees), "double")  # for the single row of the result
+    return tested.withColumn("p_value", F.round(tail("t_statistic", "degrees_of_freedom"), 6)).withColumn("is_significant", F.col("p_value") < alpha)
+
+
+def seasonal_hero_products(fact: DataFrame, customers: DataFrame, products: DataFrame, events: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` items that gain most in a traveller group's spending in each holiday season.
+
+    The gain is an item's share of the group's revenue in the season less its
+    share on normal days, both in percent to two places; only gains above
+    zero count.  Ties go to the item that sorts first.
+    """
+    group = ["nationality", "age_group"]
+    sales = (
+        fact.select("customer_id", "product_sku", "event_id", "net_amount")
+        .join(products.select("product_sku", "item").where("item IS NOT NULL"), "product_sku")
+        .join(customers.select("customer_id", *group), "customer_id", "left")
+        .groupBy(*group, "event_id", "item")
+        .agg(F.sum(cents("net_amount")).alias("_rev"))
+    )
+    share = F.coalesce(_hundredths(F.col("_rev"), F.sum("_rev").over(Window.partitionBy(*group, "event_id"))), F.lit(0))
+    normal = F.max(F.when(F.col("event_id") == NORMAL, F.col("_share"))).over(Window.partitionBy(*group, "item"))
+    shares = sales.withColumn("_share", share).withColumn("_normal", F.coalesce(normal, F.lit(0)))
+    gains = (
+        shares.where(F.col("event_id") != NORMAL)
+        .withColumn("_gain", F.col("_share") - F.col("_normal"))
+        .where("_gain > 0")
+        .join(events.select("event_id", "event_name"), "event_id")
+    )
+    rank = F.row_number().over(Window.partitionBy(*group, "event_id").orderBy(F.col("_gain").desc(), "item"))
+    percent = lambda c: F.col(c).cast("double") / 100
+    return gains.withColumn("hero_rank", rank).where(F.col("hero_rank") <= k).select(
+        *group, "event_id", "event_name", "hero_rank", "item", from_cents("_rev").alias("season_revenue"),
+        percent("_share").alias("season_share"), percent("_normal").alias("normal_share"), percent("_gain").alias("share_gain"),
+    )
