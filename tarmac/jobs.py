@@ -468,13 +468,9 @@ def save_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.save_tables(spark, _raw_tables(spark, tables_dir), "raw_store", location=f"{root}/raw_store.db")
 
 
-# A catch-up run applies a quarter of landing dates per commit; the stored
-# result is the same as one commit per landing date.
-CATCH_UP_BATCHES = 92
-
-
 def fact_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact merged from landed batches in two runs, the first of which ends early."""
     root = new_work_dir(spark, "fact_incremental_merge")
     raw = _tables(spark, tables_dir).raw_transactions
-    merge.merge_batches(spark, raw, root, batches_per_commit=CATCH_UP_BATCHES, max_commits=3)
-    return merge.merge_batches(spark, raw, root, batches_per_commit=CATCH_UP_BATCHES)
+    merge.merge_batches(spark, raw, root, max_batches=180)
+    return merge.merge_batches(spark, raw, root)

@@ -4,7 +4,7 @@ WITH lines AS (
     (SELECT min(departure_timestamp) FROM dim_flights d WHERE d.flight_id = f.flight_id AND d.departure_timestamp >= f.tx_timestamp) AS departure, flight_id
   FROM fact_transactions f
 ), sums AS (
-  SELECT d.flight_status, CAST(epoch(departure - tx_timestamp) // 1800 * 30 AS INTEGER) AS lead_from_min, count(DISTINCT tx_id) AS baskets, sum(cents) AS rev
+  SELECT d.flight_status, CAST(CAST(epoch(departure - tx_timestamp) AS BIGINT) // 1800 * 30 AS INTEGER) AS lead_from_min, count(DISTINCT tx_id) AS baskets, sum(cents) AS rev
   FROM lines l LEFT JOIN dim_flights d ON l.flight_id = d.flight_id AND l.departure = d.departure_timestamp
   GROUP BY 1, 2
 ), shares AS (

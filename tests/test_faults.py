@@ -34,7 +34,13 @@ def test_lines_landing_later_on_an_applied_date_are_merged(spark, odd_dir, scrat
     both = transactions(spark, odd_dir, line(1, 9), line(2, 18), bad)
     assert sorted(r.tx_id for r in merge.merge_batches(spark, both, scratch).collect()) == ["TX-1", "TX-2"]
     merge.merge_batches(spark, both, scratch)
-    assert merge.FactStore(spark, scratch).quarantine().count() == 1
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
+def test_lines_without_a_landing_time_are_kept(spark, odd_dir, scratch):
+    some = transactions(spark, odd_dir, line(1, 9), line(2, 9, landed_at=None), line(3, 12))
+    assert [r.tx_id for r in merge.merge_batches(spark, some, scratch, max_batches=1).collect()] == ["TX-2"]
+    assert sorted(r.tx_id for r in merge.merge_batches(spark, some, scratch).collect()) == ["TX-1", "TX-2", "TX-3"]
 
 
 def products(spark, *values):

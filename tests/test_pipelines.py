@@ -14,7 +14,7 @@ from tarmac.operators import silver
 from tarmac.plans import merge
 from tarmac.plans import tables as tables_plan
 from tarmac.sources.csv import read_csv
-from tarmac.sources.raw import RAW_PRODUCTS, RAW_TRANSACTIONS
+from tarmac.sources.raw import RAW_PRODUCTS
 from tarmac.streaming import ingest
 
 from helpers import collect, transactions
@@ -91,36 +91,23 @@ def _landing_rows():
 def test_incremental_merge_resumes_and_matches_batch_fact(spark, scratch):
     raw = transactions(spark, _landing_rows())
     expected = collect(silver.fact_transactions(raw), "tx_id", "line_no")
-    partial = merge.merge_batches(spark, raw, scratch, batches_per_commit=1, max_commits=2)
-    assert partial.count() < len(expected) or collect(partial, "tx_id", "line_no") != expected
-    final = merge.merge_batches(spark, raw, scratch, batches_per_commit=1)
-    assert collect(final, "tx_id", "line_no") == expected
-    store = merge.FactStore(spark, scratch)
-    commits = len(store.log())
-    again = merge.merge_batches(spark, raw, scratch, batches_per_commit=1)
-    assert len(merge.FactStore(spark, scratch).log()) == commits and collect(again, "tx_id", "line_no") == expected
-    assert collect(merge.merge_versions(store.state(), raw).select("tx_id", "line_no", "tx_time"), "tx_id", "line_no") == \
-        collect(store.state().select("tx_id", "line_no", "tx_time"), "tx_id", "line_no")
-    rejected = store.quarantine()
-    assert sorted(r["reason"] for r in rejected.collect()) == ["BAD_AMOUNT", "NULL_KEY"]
-
-
-def test_a_commit_writes_only_its_own_batch(spark, scratch):
-    raw = transactions(spark, _landing_rows())
-    merge.merge_batches(spark, raw, scratch)
-    written = merge.FactStore(spark, scratch).live_paths()
-    landed = [{r["d"] for r in spark.read.parquet(p).select(F.to_date("landed_at").alias("d")).collect()} for p in written]
-    assert len(written) > 2 and all(len(days) <= 1 for days in landed)
+    for batches in (1, 2):
+        partial = merge.merge_batches(spark, raw, scratch, max_batches=batches)
+        assert collect(partial, "tx_id", "line_no") != expected
+    assert collect(merge.merge_batches(spark, raw, scratch), "tx_id", "line_no") == expected
+    assert sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == ["BAD_AMOUNT", "NULL_KEY"]
 
 
-def test_gathered_commits_leave_the_stored_fact_as_it_is(spark, scratch, monkeypatch):
-    monkeypatch.setattr(merge, "GATHER_AFTER", 2)
+def test_repeated_batch_replaces_itself(spark, scratch):
     raw = transactions(spark, _landing_rows())
-    stored = merge.merge_batches(spark, raw, scratch)
-    store = merge.FactStore(spark, scratch)
-    assert any(entry["gathered"] for entry in store.log()) and len(store.live_paths()) <= 2
-    assert collect(stored, "tx_id", "line_no") == collect(silver.fact_transactions(raw), "tx_id", "line_no")
-    assert sorted(r["reason"] for r in store.quarantine().collect()) == ["BAD_AMOUNT", "NULL_KEY"]
+    expected = collect(merge.merge_batches(spark, raw, scratch), "tx_id", "line_no")
+    files = set(spark.read.parquet(f"{scratch}/versions").inputFiles())
+    assert collect(merge.merge_batches(spark, raw, scratch), "tx_id", "line_no") == expected
+    assert set(spark.read.parquet(f"{scratch}/versions").inputFiles()) == files  # nothing was left to apply
+    merge.apply_batches(raw.withColumn("batch", F.to_date("landed_at")).where("landed_at < '2024-01-04'"), scratch)
+    again = set(spark.read.parquet(f"{scratch}/versions").inputFiles())
+    assert len(again) == len(files) and len(again & files) == len(files) - 2
+    assert collect(merge.stored_fact(spark, scratch), "tx_id", "line_no") == expected
 
 
 def test_stream_restarts_and_keeps_daily_totals_current(spark, scratch):
@@ -129,16 +116,19 @@ def test_stream_restarts_and_keeps_daily_totals_current(spark, scratch):
     cut = dt.datetime(2024, 1, 8)
     raw.filter(F.col("landed_at") < cut).coalesce(1).write.parquet(landing)
     ingest.run_until_caught_up(spark, landing, store_root, checkpoint, keep_daily=True, max_files_per_trigger=1)
-    store = ingest.StreamStore(spark, store_root)
-    early = {r["sale_date"]: r for r in collect(store.daily_sales())}
+    early = {r["sale_date"]: r for r in collect(ingest.daily_sales(spark, store_root))}
     assert early[dt.date(2024, 1, 2)]["total_revenue"] == 20.0
     raw.filter(F.col("landed_at") >= cut).repartition(2).write.mode("append").parquet(landing)
     ingest.run_until_caught_up(spark, landing, store_root, checkpoint, keep_daily=True, max_files_per_trigger=1)
     expected_fact = collect(silver.fact_transactions(raw), "tx_id", "line_no")
-    assert collect(store.fact(), "tx_id", "line_no") == expected_fact
-    daily = {r["sale_date"]: r for r in collect(store.daily_sales())}
+    assert collect(ingest.stored_fact(spark, store_root), "tx_id", "line_no") == expected_fact
+    daily = {r["sale_date"]: r for r in collect(ingest.daily_sales(spark, store_root))}
     # The correction moved T2 from 2 January to 5 January; the day already emitted is updated.
     assert dt.date(2024, 1, 2) not in daily
     assert daily[dt.date(2024, 1, 5)]["total_revenue"] == 30.0
     assert daily[None]["total_units_sold"] == 4
-    assert RAW_TRANSACTIONS.fieldNames()[0] == "tx_id"
+    # A micro-batch that runs again changes nothing.
+    ingest.process_batch(spark.read.parquet(landing).where(F.col("landed_at") >= cut), 99, store_root, keep_daily=True)
+    ingest.process_batch(spark.read.parquet(landing).where(F.col("landed_at") >= cut), 99, store_root, keep_daily=True)
+    assert collect(ingest.stored_fact(spark, store_root), "tx_id", "line_no") == expected_fact
+    assert {r["sale_date"]: r for r in collect(ingest.daily_sales(spark, store_root))} == daily
