@@ -92,6 +92,19 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "x", "y").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def _hubs(links: DataFrame) -> DataFrame:
+    """For every document with a smaller neighbour, one that links reach from it, the same for most of those connected.
+
+    It is the smallest neighbour's smallest neighbour's and so on, four links
+    away at most, which takes far fewer jobs than finding whole components.
+    """
+    least = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component"))
+    for _ in range(2):
+        next_one = least.select(F.col("id").alias("component"), F.col("component").alias("further"))
+        least = stored(least.join(next_one, "component", "left").select("id", F.coalesce("further", "component").alias("component")), "near_duplicates")
+    return least
+
+
 def _open(buckets: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """Bucket members with their component, and of each bucket with several: size and a pivot that changes by turn."""
     known = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -185,7 +198,8 @@ def group(docs: DataFrame, percent: int = 80) -> DataFrame:
         n_links += added
         if added <= WORTHWHILE * n_links:
             break
-        labels = smallest_reachable(links).withColumnRenamed("node", "id")
+        labels = _hubs(links)
+    labels = smallest_reachable(links).withColumnRenamed("node", "id")
     pairs = stored(_rest(buckets, labels, sized, percent).join(tested, ["a", "b"], "left_anti"), "near_duplicates")
     found = stored(_linked(pairs, sets, percent), "near_duplicates")
     labels = smallest_reachable(links.union(found)).withColumnRenamed("node", "id")
