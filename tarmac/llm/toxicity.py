@@ -101,7 +101,7 @@ def fit(docs: DataFrame, labels: DataFrame, largest_sample: int = LARGEST_SAMPLE
             model = train([rows[i][1:] for i in np.random.default_rng(seed).permutation(len(rows))])
             yield pa.RecordBatch.from_pydict({"index": np.append(model.index, -1), "weight": np.append(model.weight, model.bias)})
 
-    learned = sample.coalesce(1).mapInArrow(run, "index long, weight double").toPandas()
+    learned = sample.repartition(1).mapInArrow(run, "index long, weight double").toPandas()
     if learned.empty:
         return None
     index, weight = learned["index"].to_numpy(), learned["weight"].to_numpy()
