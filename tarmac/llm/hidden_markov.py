@@ -29,8 +29,8 @@ CLASS_BITS = 12
 CLASSES = 1 << CLASS_BITS
 #: In training, longer texts are learned from as several sequences of this many tokens.
 SEQUENCE = 256
-#: Texts from which the first parameters are estimated, about; all texts then correct them.
-FIRST_TEXTS, FIRST_ROUNDS, ROUNDS = 1500, 25, 2
+#: Training ends when a round adds less than this to the log10 probability of a token, or after so many rounds.
+SETTLED, MOST_ROUNDS = 0.002, 40
 END = mix(np.array([0xE4D], np.uint64))[0]
 
 
@@ -64,7 +64,7 @@ class Model:
     @classmethod
     def of(cls, counts: np.ndarray) -> Model:
         """From expected counts, laid out as by ``expected``; a little is added to each."""
-        first, follow, draw = np.split(counts, [STATES, STATES + STATES**2])
+        first, follow, draw, _ = np.split(counts, np.cumsum([STATES, STATES**2, CLASSES * STATES]))
         follow, draw = follow.reshape(STATES, STATES) + 0.1, draw.reshape(CLASSES, STATES) + 0.01
         return cls((first + 0.1) / (first + 0.1).sum(), follow / follow.sum(1, keepdims=True), draw / draw.sum(0))
 
@@ -78,7 +78,7 @@ def _by_length(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def expected(model: Model, classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Baum-Welch's expected counts over sequences of up to SEQUENCE tokens cut from the texts."""
+    """Baum-Welch's expected counts over sequences of up to SEQUENCE tokens cut from the texts, and their log10 probability."""
     lengths = np.diff(begins)
     cuts = np.repeat(begins[:-1], -(-lengths // SEQUENCE))
     number = np.arange(len(cuts)) - np.searchsorted(cuts, cuts)
@@ -100,40 +100,46 @@ def expected(model: Model, classes: np.ndarray, begins: np.ndarray) -> np.ndarra
         behind[: longer[t]] = part @ model.follow.T
     share[starts] = ahead[starts] * behind
     draw = np.stack([np.bincount(classes, share[:, k], CLASSES) for k in range(STATES)], 1)
-    return np.concatenate([share[starts].sum(0), follow.ravel(), draw.ravel()])
+    return np.concatenate([share[starts].sum(0), follow.ravel(), draw.ravel(), [np.log10(scale).sum()]])
 
 
 def fit(docs: DataFrame, seed: int = 11) -> Model:
-    """Learn from every ``text``: first parameters from a few, then rounds of Baum-Welch over all."""
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
-    share = min(1.0, FIRST_TEXTS / max(1, texts.count()))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-
-    def counted(batches, model: Model, rounds: int):
-        parts = [(classes_of(h), begins) for h, begins in (tokens(p["text"]) for p in slices(batches))] if rounds > 1 else None
-        total = np.zeros(STATES + STATES**2 + CLASSES * STATES)
-        for _ in range(rounds):
-            total = np.zeros_like(total)
-            for classes, begins in parts if parts is not None else ((classes_of(h), b) for h, b in (tokens(p["text"]) for p in slices(batches))):
-                total += expected(model, classes, begins)
-            model = Model.of(total)
-        yield pa.RecordBatch.from_pydict({"place": np.arange(len(total)), "value": total})
-
-    def learned(some: DataFrame, model: Model, rounds: int) -> Model:
-        given = (model.first, model.follow, model.draw)
-        sums = some.mapInArrow(lambda b: counted(b, Model(*given), rounds), "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
-        found = sums.toPandas()  # one value for each parameter
-        counts = np.zeros(STATES + STATES**2 + CLASSES * STATES)
-        counts[found["place"].to_numpy(int)] = found["value"]
-        return Model.of(counts)
-
-    model = learned(texts.where(draw < share).coalesce(1), Model.random(seed), FIRST_ROUNDS)
-    for _ in range(ROUNDS):
-        model = learned(texts, model, 1)
+    """Learn from every ``text`` by rounds of Baum-Welch over all of them, until their probability settles."""
+
+    def classify(batches):
+        for part in slices(batches):
+            hashes, begins = tokens(part["text"])
+            yield pa.RecordBatch.from_pydict({"classes": [classes_of(hashes).astype(np.uint16).tobytes()], "begins": [begins.astype(np.int64).tobytes()]})
+
+    sequences = stored(docs.select("text").mapInArrow(classify, "classes binary, begins binary"), "hidden_markov")
+    model, before = Model.random(seed), -np.inf
+    for _ in range(MOST_ROUNDS):
+        counts = _all_expected(sequences, model)
+        model = Model.of(counts)
+        mean = counts[-1] / max(1.0, counts[STATES + STATES**2 : -1].sum())
+        if mean - before < SETTLED:
+            break
+        before = mean
     return model
 
 
+def _all_expected(sequences: DataFrame, model: Model) -> np.ndarray:
+    """The expected counts of all tasks, added up by Spark: one value for each parameter."""
+    given, size = (model.first, model.follow, model.draw), STATES + STATES**2 + CLASSES * STATES + 1
+
+    def count(batches):
+        total = np.zeros(size)
+        for batch in batches:
+            for classes, begins in zip(batch["classes"], batch["begins"], strict=True):
+                total += expected(Model(*given), np.frombuffer(classes.as_buffer(), np.uint16).astype(np.int64), np.frombuffer(begins.as_buffer(), np.int64))
+        yield pa.RecordBatch.from_pydict({"place": np.arange(size), "value": total})
+
+    found = sequences.mapInArrow(count, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    counts = np.zeros(size)
+    counts[found["place"].to_numpy(int)] = found["value"]
+    return counts
+
+
 def log_likelihood(model: Model, factor: np.ndarray, classes: np.ndarray, known: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Each text's log10 probability, apart from that of its tokens within their classes.
 

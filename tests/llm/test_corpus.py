@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 
@@ -228,3 +229,19 @@ def test_pipeline_stages_return_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, f"{data_root}/sf0.001").schema == docs.schema
+
+
+def test_forward_recursion_equals_a_sum_over_all_state_paths():
+    rng = np.random.default_rng(4)
+    model = hidden_markov.Model.random(2)
+    model.draw[:] = rng.dirichlet(np.ones(hidden_markov.CLASSES), hidden_markov.STATES).T
+    model.follow[:] = rng.dirichlet(np.ones(hidden_markov.STATES), hidden_markov.STATES)
+    begins, classes = np.array([0, 1, 5, 8]), rng.integers(0, hidden_markov.CLASSES, 8)
+    got = hidden_markov.log_likelihood(model, np.ones(hidden_markov.CLASSES), classes, np.ones(8, bool), begins)
+    for text, (a, b) in enumerate(itertools.pairwise(begins)):
+        total = 0.0
+        for path in itertools.product(range(hidden_markov.STATES), repeat=int(b - a)):
+            chance = model.first[path[0]] * np.prod([model.follow[i, j] for i, j in itertools.pairwise(path)])
+            total += chance * np.prod([model.draw[c, state] for c, state in zip(classes[a:b], path, strict=True)])
+        assert np.isclose(got[text], np.log10(total))
+    assert np.isclose(hidden_markov.expected(model, classes, begins)[-1], got.sum())
