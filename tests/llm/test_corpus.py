@@ -231,6 +231,17 @@ def test_pipeline_stages_return_documents(spark, data_root):
         assert stage(spark, docs, f"{data_root}/sf0.001").schema == docs.schema
 
 
+@pytest.mark.parametrize("names", [["toxicity", "items_held", "a.b"], ["Toxicity", "N_lines_removed", "rest"]])
+def test_pipeline_keeps_columns_of_any_name(spark, data_root, names):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(60)
+    docs = docs.select("*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, f"{data_root}/sf0.001")
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_forward_recursion_equals_a_sum_over_all_state_paths():
     rng = np.random.default_rng(4)
     model = hidden_markov.Model.random(2)
