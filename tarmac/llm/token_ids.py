@@ -36,7 +36,9 @@ from tarmac.llm.words import Texts, slices
 
 MAGIC, _HEADER, _SIZES = b"TID1", "<4s4q", "<3q"
 #: Text in a run, about; a longer text is a run of its own.
-RUN_BYTES = 12 << 20
+RUN_BYTES = 8 << 20
+#: Words tokenized at once; the library's results take far more memory than the ids in them.
+WORDS = 10_000
 #: Text in a file, at most about; smaller corpora get a file for each core if it holds the lesser size.
 LARGEST_FILE, SMALLEST_FILE = 64 << 20, 16 << 20
 
@@ -86,9 +88,12 @@ def tokenize(column: pa.Array | pa.ChunkedArray, definition: str) -> tuple[np.nd
         cut[last[last >= 0]] = False
         starts = np.sort(np.concatenate([starts, np.flatnonzero(cut)]))
     pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-    found = [e.ids for e in _tokenizer(definition).encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(ids) for ids in found], np.int64)
-    known = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+    lengths, known = [], []
+    for a in range(0, len(pieces.dictionary), WORDS):
+        found = [e.ids for e in _tokenizer(definition).encode_batch_fast(pieces.dictionary[a : a + WORDS].to_pylist(), add_special_tokens=False)]
+        lengths.append(np.array([len(ids) for ids in found], np.int64))
+        known.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
+    sizes, known = (np.concatenate([np.zeros(0, t), *x]) for x, t in ((lengths, np.int64), (known, np.uint32)))
     piece = pieces.indices.to_numpy()
     length = sizes[piece]
     begins = np.append(0, np.cumsum(length))
