@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import analyses, approx, associations, audits, enrich, forecast, gold, insights, integrity, restatement, sampling, segments, silver, summaries
+from tarmac.operators import analyses, approx, associations, audits, cube, enrich, forecast, gold, insights, integrity, restatement, sampling, segments, silver, summaries
 from tarmac.plans import merge, publish, refresh
 from tarmac.plans import tables as tables_plan
 from tarmac.session import new_work_dir
@@ -416,6 +416,11 @@ def seasonal_hero_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.seasonal_hero_products(fact, customers, products, events)
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, customers, flights, products, _ = _star(spark, tables_dir)
+    return cube.sales_cube(fact, customers, products, flights)
+
+
 # Approximate reports ------------------------------------------------------
 
 def approx_daily_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
