@@ -30,20 +30,6 @@ def rebuild_with_keys(
     catalog.ensure_database(spark, database, location)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def swap(staging: str, target: str, replaced: str) -> None:
-        """Give the checked copy the target's name; if that fails, the old target gets it back."""
-        spark.sql(f"DROP TABLE IF EXISTS {replaced}")
-        exists = spark.catalog.tableExists(target)
-        if exists:
-            spark.sql(f"ALTER TABLE {target} RENAME TO {replaced}")
-        try:
-            spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
-        except Exception:
-            if exists:
-                spark.sql(f"ALTER TABLE {replaced} RENAME TO {target}")
-            raise
-        spark.sql(f"DROP TABLE IF EXISTS {replaced}")
-
     def rebuild(name: str) -> tuple:
         key = keys[name]
         staging = f"`{database}`.`{name}__staging`"
@@ -53,7 +39,7 @@ def rebuild_with_keys(
         check = key_check(name, spark.table(staging), key).first()
         ok = bool(check["passed"])
         if ok:
-            swap(staging, target, f"`{database}`.`{name}__replaced`")
+            catalog.swap_table(spark, staging, target, f"`{database}`.`{name}__replaced`")
         else:
             spark.sql(f"DROP TABLE {staging}")
         return (name, ok, ok, int(check["total_rows"]))
