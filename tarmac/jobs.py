@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import analyses, approx, associations, audits, cube, enrich, forecast, gold, insights, integrity, restatement, sampling, segments, silver, summaries
+from tarmac.operators import analyses, approx, associations, audits, cube, enrich, forecast, gold, insights, integrity, restatement, sampling, segments, silver, summaries, synthetic
 from tarmac.plans import merge, publish, refresh
 from tarmac.plans import tables as tables_plan
 from tarmac.session import new_work_dir
 from tarmac.sources import catalog
-from tarmac.sources.raw import Tables
+from tarmac.sources.csv import read_csv, write_csv
+from tarmac.sources.raw import EXTRACT_FILES, RAW_TRANSACTIONS, Tables
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -306,6 +307,17 @@ def weighted_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.weighted_assign(customers, weights, "nationality", "customer_id", WEIGHTED_ASSIGN_SEED)
 
 
+def synthetic_sales(spark: SparkSession, tables_dir: str, baskets: int | None = None, seed: int = 42) -> DataFrame:
+    """Made-up sale lines, as many baskets as the shop has unless told otherwise, written as a CSV extract and read back."""
+    t = _tables(spark, tables_dir)
+    fact, customers, flights, products, events = _star(spark, tables_dir)
+    baskets = fact.select("tx_id").distinct().count() if baskets is None else baskets
+    lines = synthetic.synthetic_sales(customers, products, flights, events, t.promos, t.category_prefs, t.cost_ratios, baskets, seed)
+    extract = f"{new_work_dir(spark, 'synthetic_sales')}/{EXTRACT_FILES['raw_transactions']}"
+    write_csv(lines, extract)
+    return read_csv(spark, extract, RAW_TRANSACTIONS)
+
+
 # Audits -------------------------------------------------------------------
 
 def promo_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
