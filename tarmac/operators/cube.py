@@ -2,17 +2,20 @@
 
 A basket or buyer may fall into several groups of one level, so its counts
 can't be added up from finer levels.  Lines are gathered by basket and by
-buyer instead: each then names, once, the groups of all levels that it is
-in, and from there on counts are plain sums.
+buyer instead: each then names, once, the numbers of the groups of all levels
+that it is in, and from there on counts are plain sums.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.joins import broadcast_if_small
 from tarmac.functions.money import cents, from_cents
 from tarmac.operators.silver import keep_first
 from tarmac.session import stored
@@ -42,16 +45,19 @@ def _at_all_levels(cells: DataFrame, *others: str) -> DataFrame:
     return cells.select(*others, F.explode(_levels()).alias("_level")).select(*others, "_level.*")
 
 
-def _memberships(lines: DataFrame, key: str, measure: str) -> DataFrame:
-    """How many different values of ``key`` each group of each level has.
+def _same_cell() -> Column:
+    return reduce(and_, (F.col(d).eqNullSafe(F.col(f"_of_{d}")) for d in DIMENSIONS))
 
-    Spark shuffles once, by ``key``, after each task has reduced its lines to
-    the distinct cells of a key; removing repeats then needs no other shuffle.
+
+def _memberships(lines: DataFrame, key: str, groups_of: DataFrame, measure: str) -> DataFrame:
+    """How many different values of ``key`` each numbered group has.
+
+    Only keys and cell numbers are shuffled, once.  A key's groups are then
+    merged as one short array, so no task holds 16 rows for each line.
     """
-    cells = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*DIMENSIONS)).alias("_cells"))
-    found = _at_all_levels(cells.select(key, F.explode("_cells").alias("_cell")).select(key, "_cell.*"), key)
-    groups = ["grouped_by", *DIMENSIONS]
-    return found.groupBy(key, *groups).agg(F.lit(1)).groupBy(*groups).agg(F.count(F.lit(1)).alias(measure))
+    cells = lines.where(F.col(key).isNotNull()).select(key, "_cell").repartition(key).distinct()
+    merged = cells.join(groups_of, "_cell").groupBy(key).agg(F.array_distinct(F.flatten(F.collect_list("_groups"))).alias("_groups"))
+    return merged.select(F.explode("_groups").alias("_group")).groupBy("_group").agg(F.count(F.lit(1)).alias(measure))
 
 
 def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame, flights: DataFrame) -> DataFrame:
@@ -80,12 +86,20 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame, fligh
         "sales_cube",
     )
     groups = ["grouped_by", *DIMENSIONS]
-    cells = lines.groupBy(*DIMENSIONS).agg(*(F.sum(F.coalesce(m, F.lit(0))).alias(m) for m in MEASURES[2:]))
-    parts = [_memberships(lines, "tx_id", "baskets"), _memberships(lines, "customer_id", "buyers"), _at_all_levels(cells, *MEASURES[2:])]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part, allowMissingColumns=True)
-    totals = every.groupBy(*groups).agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MEASURES))
-    return totals.select(
-        *groups, "baskets", "buyers", from_cents("revenue").alias("revenue"), "units", from_cents("discount").alias("discount")
+    # Cells and groups are as many as there are combinations of values, however many lines there are.
+    summed = lines.groupBy(*DIMENSIONS).agg(*(F.sum(F.coalesce(m, F.lit(0))).alias(m) for m in MEASURES[2:]))
+    cells = stored(summed.withColumn("_cell", F.monotonically_increasing_id()), "sales_cube_cells")
+    levels = _at_all_levels(cells, "_cell", *MEASURES[2:])
+    totals = levels.groupBy(*groups).agg(*(F.sum(m).alias(m) for m in MEASURES[2:]), F.collect_list("_cell").alias("_cells"))
+    totals = stored(totals.withColumn("_group", F.monotonically_increasing_id()), "sales_cube_groups")
+    groups_of = totals.select("_group", F.explode("_cells").alias("_cell")).groupBy("_cell").agg(F.collect_list("_group").alias("_groups"))
+    groups_of = broadcast_if_small(groups_of)
+    numbers = broadcast_if_small(cells.select("_cell", *(F.col(d).alias(f"_of_{d}") for d in DIMENSIONS)))
+    placed = lines.join(numbers, _same_cell()).select("tx_id", "customer_id", "_cell")
+    counted = totals.join(_memberships(placed, "tx_id", groups_of, "baskets"), "_group", "left").join(
+        _memberships(placed, "customer_id", groups_of, "buyers"), "_group", "left"
+    )
+    return counted.select(
+        *groups, *(F.coalesce(m, F.lit(0)).alias(m) for m in MEASURES[:2]),
+        from_cents("revenue").alias("revenue"), "units", from_cents("discount").alias("discount"),
     )

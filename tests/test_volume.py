@@ -22,3 +22,7 @@ def test_lines_are_dealt_out_once_for_their_latest_version_and_their_basket(spar
     fact = silver.fact_transactions(Tables(spark, sf001).raw_transactions)
     baskets = fact.groupBy("tx_id").count()
     assert _plan(baskets).count("Exchange hashpartitioning(tx_id") == _plan(fact).count("Exchange hashpartitioning(tx_id") == 1
+
+
+def test_cube_does_not_gather_baskets_by_the_texts_of_16_levels(spark, sf001):
+    assert not re.search(r"keys=\[(tx_id|customer_id)[^\]]*grouped_by", _plan(jobs.sales_cube(spark, sf001)))
