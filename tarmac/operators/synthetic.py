@@ -112,7 +112,9 @@ def synthetic_sales(
         "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("baskets") - 1) / BLOCK))).alias("_block")
     )
     last = F.least(F.col("baskets"), (F.col("_block") + 1) * BLOCK)
-    made = blocks.repartition("day", "_block").select("day", "departures", F.explode(F.sequence(F.col("_block") * BLOCK + 1, last)).alias("basket"))
+    # A fixed number of parts: Spark would join these few short rows into one part, which then makes all baskets.
+    parts = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    made = blocks.repartition(parts, "day", "_block").select("day", "departures", F.explode(F.sequence(F.col("_block") * BLOCK + 1, last)).alias("basket"))
 
     people = _numbered(customers.select("customer_id", "nationality"), "customer_id")
     n_people = customers.count()
@@ -121,7 +123,7 @@ def synthetic_sales(
     whole = (
         made.withColumn("_no", at("buyer", F.lit(n_people), *one))
         .withColumn("_flight", at("flight", "departures", *one))
-        .join(people, "_no")
+        .join(people.hint("merge"), "_no")  # Spark takes the baskets for as few as their blocks, and would broadcast them
         .join(numbered_windows.drop("departure_timestamp"), ["day", "_flight"])
     )
     minute = F.col("opening") + at("minute", F.col("closing") - F.col("opening") + 1, *one)

@@ -24,5 +24,13 @@ def test_lines_are_dealt_out_once_for_their_latest_version_and_their_basket(spar
     assert _plan(baskets).count("Exchange hashpartitioning(tx_id") == _plan(fact).count("Exchange hashpartitioning(tx_id") == 1
 
 
+def test_made_baskets_are_not_broadcast(spark, sf001):
+    t = Tables(spark, sf001)
+    tables = silver.silver_tables({n: t.table(n) for n in ("raw_customers", "raw_products", "raw_flights", "raw_events", "raw_transactions")})
+    dims = (tables[n] for n in ("dim_customers", "dim_products", "dim_flights", "dim_events"))
+    plan = _plan(synthetic.synthetic_sales(*dims, t.promos, t.category_prefs, t.cost_ratios, 100))
+    assert "SortMergeJoin [_no" in plan and "HashJoin [_no" not in plan
+
+
 def test_cube_does_not_gather_baskets_by_the_texts_of_16_levels(spark, sf001):
     assert not re.search(r"keys=\[(tx_id|customer_id)[^\]]*grouped_by", _plan(jobs.sales_cube(spark, sf001)))
