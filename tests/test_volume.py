@@ -24,6 +24,13 @@ def test_lines_are_dealt_out_once_for_their_latest_version_and_their_basket(spar
     assert _plan(baskets).count("Exchange hashpartitioning(tx_id") == _plan(fact).count("Exchange hashpartitioning(tx_id") == 1
 
 
+def test_written_csv_files_have_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    csv.write_csv(spark.range(95).coalesce(1), str(tmp_path / "numbers"))
+    sizes = [len(p.read_text().splitlines()) - 1 for p in (tmp_path / "numbers").glob("part-*")]
+    assert sum(sizes) == 95 and max(sizes) == 10
+
+
 def test_made_baskets_are_not_broadcast(spark, sf001):
     t = Tables(spark, sf001)
     tables = silver.silver_tables({n: t.table(n) for n in ("raw_customers", "raw_products", "raw_flights", "raw_events", "raw_transactions")})
