@@ -41,3 +41,10 @@ def test_made_baskets_are_not_broadcast(spark, sf001):
 
 def test_cube_does_not_gather_baskets_by_the_texts_of_16_levels(spark, sf001):
     assert not re.search(r"keys=\[(tx_id|customer_id)[^\]]*grouped_by", _plan(jobs.sales_cube(spark, sf001)))
+
+
+def test_profitability_shuffles_no_product_texts(spark, sf001):
+    t = Tables(spark, sf001)
+    dims = silver.dim_products(t.raw_products), silver.dim_customers(t.raw_customers), silver.dim_flights(t.raw_flights)
+    plan = _plan(gold.profitability_groups(silver.fact_transactions(t.raw_transactions), *dims))
+    assert not re.search(r"hashpartitioning\([^)]*product_variant", plan)
