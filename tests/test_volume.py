@@ -48,3 +48,7 @@ def test_profitability_shuffles_no_product_texts(spark, sf001):
     dims = silver.dim_products(t.raw_products), silver.dim_customers(t.raw_customers), silver.dim_flights(t.raw_flights)
     plan = _plan(gold.profitability_groups(silver.fact_transactions(t.raw_transactions), *dims))
     assert not re.search(r"hashpartitioning\([^)]*product_variant", plan)
+
+
+def test_approximate_medians_read_stored_groups(spark, sf001):
+    assert "raw_transactions" not in _plan(jobs.approx_profitability_medians(spark, sf001))
