@@ -52,3 +52,7 @@ def test_profitability_shuffles_no_product_texts(spark, sf001):
 
 def test_approximate_medians_read_stored_groups(spark, sf001):
     assert "raw_transactions" not in _plan(jobs.approx_profitability_medians(spark, sf001))
+
+
+def test_basket_metrics_need_no_sets_of_categories(spark, sf001):
+    assert "collect_" not in _plan(jobs.basket_metrics(spark, sf001))
