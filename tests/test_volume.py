@@ -55,4 +55,4 @@ def test_approximate_medians_read_stored_groups(spark, sf001):
 
 
 def test_basket_metrics_need_no_sets_of_categories(spark, sf001):
-    assert "collect_" not in _plan(jobs.basket_metrics(spark, sf001))
+    assert not re.search(r"collect_(set|list)\(", _plan(jobs.basket_metrics(spark, sf001)))
