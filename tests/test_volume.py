@@ -6,10 +6,13 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from tarmac import jobs
 from tarmac.operators import gold, silver, synthetic
-from tarmac.sources import csv
-from tarmac.sources.raw import Tables
+from tarmac.plans import refresh
+from tarmac.sources import catalog, csv
+from tarmac.sources.raw import RAW_SCHEMAS, Tables
 
 
 def _plan(df) -> str:
@@ -56,3 +59,35 @@ def test_approximate_medians_read_stored_groups(spark, sf001):
 
 def test_basket_metrics_need_no_sets_of_categories(spark, sf001):
     assert not re.search(r"collect_(set|list)\(", _plan(jobs.basket_metrics(spark, sf001)))
+
+
+# From a shuffle by buyer or flight straight down to the choice of each line's latest version.
+SINGLE_LINES_SHUFFLED = re.compile(r"Exchange hashpartitioning\((?:customer_id|flight_id)#.*\n(?:.*(?:Project|Filter) .*\n)*.*Window .*windowspecdefinition\(_line#")
+
+
+@pytest.mark.parametrize("report", [
+    "basket_summary", "category_co_purchase", "basket_dynamics",
+])
+def test_baskets_are_summed_before_large_dimensions_are_joined(spark, sf001, report):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(jobs, report)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning(customer_id#" in plan or "Exchange hashpartitioning(flight_id#" in plan
+    assert not SINGLE_LINES_SHUFFLED.search(plan)
+
+
+def test_silver_lines_are_shuffled_once(spark, sf001, scratch, monkeypatch):
+    written = []
+
+    def replace_table(df, name, partition_by=None):
+        written.append(df)
+        raise InterruptedError("the plan is enough")
+
+    monkeypatch.setattr(catalog, "replace_table", replace_table)
+    t = Tables(spark, sf001)
+    with pytest.raises(InterruptedError):
+        refresh.silver_refresh(spark, {name: t.table(name) for name in RAW_SCHEMAS}, "silver_once", scratch)
+    assert "hashpartitioning(sale_month" not in _plan(written[0])
