@@ -167,21 +167,23 @@ def promotion_uplift(fact: DataFrame, products: DataFrame, promos: DataFrame) ->
 
 def unscanned_customer_behaviour(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Shopping of customers without a scanned boarding pass against scanned ones."""
-    lines = (
-        fact.select("tx_id", "customer_id", "product_sku", "net_amount")
-        .join(customers.select("customer_id", "is_boarding_pass_scanned"), "customer_id", "left")
-        .join(products.select("product_sku", "category"), "product_sku", "left")
-    )
     flag = "is_boarding_pass_scanned"
-    grouped = lines.groupBy(flag).agg(
+    flags = customers.select("customer_id", flag)
+    # Summed by basket, and by buyer and category, before the joins: these then shuffle no single lines.
+    baskets = fact.groupBy("tx_id", "customer_id").agg(F.sum(cents("net_amount")).alias("_rev"))
+    grouped = baskets.join(flags, "customer_id", "left").groupBy(flag).agg(
         F.countDistinct("customer_id").alias("buyers"),
         F.countDistinct("tx_id").alias("baskets"),
-        F.sum(cents("net_amount")).alias("_rev"),
+        F.sum("_rev").alias("_rev"),
     )
     by_category = (
-        lines.filter(F.col("category").isNotNull())
+        fact.join(products.select("product_sku", "category"), "product_sku", "left")
+        .filter(F.col("category").isNotNull())
+        .groupBy("customer_id", "category")
+        .agg(F.sum(cents("net_amount")).alias("_rev"))
+        .join(flags, "customer_id", "left")
         .groupBy(flag, "category")
-        .agg(F.sum(cents("net_amount")).alias("_cat_rev"))
+        .agg(F.sum("_rev").alias("_cat_rev"))
     )
     best = by_category.groupBy(F.col(flag).alias("_flag")).agg(
         F.min(F.struct(F.col("_cat_rev").isNull().alias("_none"), (-F.col("_cat_rev")).alias("_neg"), "category")).alias(

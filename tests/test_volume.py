@@ -66,7 +66,7 @@ SINGLE_LINES_SHUFFLED = re.compile(r"Exchange hashpartitioning\((?:customer_id|f
 
 
 @pytest.mark.parametrize("report", [
-    "basket_summary", "category_co_purchase", "basket_dynamics",
+    "basket_summary", "category_co_purchase", "basket_dynamics", "unscanned_customer_behaviour",
 ])
 def test_baskets_are_summed_before_large_dimensions_are_joined(spark, sf001, report):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
