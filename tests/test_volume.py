@@ -67,6 +67,7 @@ SINGLE_LINES_SHUFFLED = re.compile(r"Exchange hashpartitioning\((?:customer_id|f
 
 @pytest.mark.parametrize("report", [
     "basket_summary", "category_co_purchase", "basket_dynamics", "unscanned_customer_behaviour", "approx_segment_reach",
+    "customer_segmentation", "flight_operations", "hourly_sales_heatmap",
 ])
 def test_baskets_are_summed_before_large_dimensions_are_joined(spark, sf001, report):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
