@@ -132,3 +132,11 @@ def test_stream_restarts_and_keeps_daily_totals_current(spark, scratch):
     ingest.process_batch(spark.read.parquet(landing).where(F.col("landed_at") >= cut), 99, store_root, keep_daily=True)
     assert collect(ingest.stored_fact(spark, store_root), "tx_id", "line_no") == expected_fact
     assert {r["sale_date"]: r for r in collect(ingest.daily_sales(spark, store_root))} == daily
+
+
+def test_changed_days_shuffle_the_stored_versions_once(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/raw_transactions.parquet").limit(50)
+    ingest.process_batch(lines, 0, scratch, keep_daily=False)
+    text = ingest._changed_days(spark, 0, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning(tx_id") == 1 and text.count("FileScan") == 1
+    assert "payment_method" not in text and "landed_at" not in text
