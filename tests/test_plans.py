@@ -50,3 +50,14 @@ def test_fact_dedup_limits_copies_before_the_shuffle(spark, sf001):
 def test_shares_of_a_total_read_the_sale_lines_once(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "scalar-subquery" not in plan
+
+
+@pytest.mark.parametrize("name", ["basket_summary", "basket_dynamics"])
+def test_basket_reports_shuffle_no_columns_that_cannot_change_them(spark, sf001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    assert "net_amount" in text
+    assert not [c for c in ("disc_amount", "promo_id", "payment_method", "landed_at") if c in text]
+
+
+def test_fact_does_not_read_landing_times(spark, sf001):
+    assert "landed_at" not in plan_text(_fact(spark, sf001))
