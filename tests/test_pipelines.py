@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import silver
 from tarmac.plans import merge
 from tarmac.plans import tables as tables_plan
-from tarmac.sources.csv import read_csv
+from tarmac.sources.csv import read_csv, write_csv
 from tarmac.sources.raw import RAW_PRODUCTS
 from tarmac.streaming import ingest
 
@@ -140,3 +140,11 @@ def test_changed_days_shuffle_the_stored_versions_once(spark, sf001, scratch):
     text = ingest._changed_days(spark, 0, scratch)._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning(tx_id") == 1 and text.count("FileScan") == 1
     assert "payment_method" not in text and "landed_at" not in text
+
+
+def test_gzipped_extracts_read_back(spark, scratch, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_customers.parquet")
+    write_csv(raw, f"{scratch}/customers", compression="gzip")
+    assert [f for f in os.listdir(f"{scratch}/customers") if f.endswith(".csv.gz")]
+    back = read_csv(spark, f"{scratch}/customers", raw.schema)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
