@@ -134,16 +134,15 @@ def test_stream_restarts_and_keeps_daily_totals_current(spark, scratch):
     assert {r["sale_date"]: r for r in collect(ingest.daily_sales(spark, store_root))} == daily
 
 
-def test_changed_days_shuffle_the_stored_versions_once(spark, sf001, scratch):
-    lines = spark.read.parquet(f"{sf001}/raw_transactions.parquet").limit(50)
-    ingest.process_batch(lines, 0, scratch, keep_daily=False)
+def test_changed_days_shuffle_the_stored_versions_once(spark, scratch):
+    ingest.process_batch(transactions(spark, _landing_rows()), 0, scratch, keep_daily=False)
     text = ingest._changed_days(spark, 0, scratch)._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning(tx_id") == 1 and text.count("FileScan") == 1
     assert "payment_method" not in text and "landed_at" not in text
 
 
-def test_gzipped_extracts_read_back(spark, scratch, sf001):
-    raw = spark.read.parquet(f"{sf001}/raw_customers.parquet")
+def test_gzipped_extracts_read_back(spark, scratch):
+    raw = spark.createDataFrame([("C1", 'a "b", c'), ("C2", None), ("C3", "two\nlines")], "customer_id string, nationality string")
     write_csv(raw, f"{scratch}/customers", compression="gzip")
     assert [f for f in os.listdir(f"{scratch}/customers") if f.endswith(".csv.gz")]
     back = read_csv(spark, f"{scratch}/customers", raw.schema)
