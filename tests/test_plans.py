@@ -6,6 +6,8 @@ import pytest
 
 from tarmac import jobs
 from tarmac.operators import silver
+from tarmac.plans import refresh
+from tarmac.sources.raw import RAW_SCHEMAS, Tables
 
 QUERIES = [
     "daily_sales_overview", "customer_segmentation", "flight_operations", "promotion_roi", "basket_dynamics",
@@ -61,3 +63,17 @@ def test_basket_reports_shuffle_no_columns_that_cannot_change_them(spark, sf001,
 
 def test_fact_does_not_read_landing_times(spark, sf001):
     assert "landed_at" not in plan_text(_fact(spark, sf001))
+
+
+def test_stored_baskets_are_grouped_without_a_shuffle(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    refresh.silver_refresh(spark, {name: t.table(name) for name in RAW_SCHEMAS}, "bucket_silver", scratch)
+    fact = refresh.stored_silver(spark, "bucket_silver")["fact_transactions"]
+    assert "Exchange" not in plan_text(fact.groupBy("tx_id", "line_no").count())
+
+
+def test_large_facts_get_more_partitions_than_small_ones(spark, sf001):
+    assert silver.basket_parts(spark.range(10)) == 1
+    assert silver.basket_parts(spark.range(40 * silver.TASK_LINES + 1)) == 41
+    raw = Tables(spark, sf001).raw_transactions
+    assert silver.fact_transactions(raw, parts=3).rdd.getNumPartitions() == 3
