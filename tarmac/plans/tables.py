@@ -19,6 +19,7 @@ def rebuild_with_keys(
     database: str,
     location: str | None = None,
     buckets: int | None = None,
+    dealt: dict[str, int] | None = None,
 ) -> DataFrame:
     """Copy each table into a table keyed (bucketed and sorted) on its declared key.
 
@@ -26,6 +27,10 @@ def rebuild_with_keys(
     only when no key is NULL or repeated does the staging copy replace the
     target, so a failed check leaves the target exactly as it was.
     Bucketing on the key lets later joins on it skip the shuffle.
+
+    ``dealt`` names tables whose rows come in that many partitions by the
+    first column of their key.  They are bucketed by that column as they
+    come, without another shuffle.
     """
     catalog.ensure_database(spark, database, location)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,8 +39,12 @@ def rebuild_with_keys(
         key = keys[name]
         staging = f"`{database}`.`{name}__staging`"
         target = f"`{database}`.`{name}`"
-        # Dealt out by key first, so that a bucket is one file.
-        tables[name].repartition(n, *key).write.mode("overwrite").format("parquet").bucketBy(n, *key).sortBy(*key).saveAsTable(staging)
+        # Dealt out by what it is bucketed by, so that a bucket is one file.
+        if name in (dealt or {}):
+            rows, by, count = tables[name], key[:1], dealt[name]
+        else:
+            rows, by, count = tables[name].repartition(n, *key), key, n
+        rows.write.mode("overwrite").format("parquet").bucketBy(count, *by).sortBy(*key).saveAsTable(staging)
         check = key_check(name, spark.table(staging), key).first()
         ok = bool(check["passed"])
         if ok:

@@ -6,7 +6,7 @@ import pytest
 
 from tarmac import jobs
 from tarmac.operators import silver
-from tarmac.plans import refresh
+from tarmac.plans import refresh, tables
 from tarmac.sources.raw import RAW_SCHEMAS, Tables
 
 QUERIES = [
@@ -77,3 +77,11 @@ def test_large_facts_get_more_partitions_than_small_ones(spark, sf001):
     assert silver.basket_parts(spark.range(40 * silver.TASK_LINES + 1)) == 41
     raw = Tables(spark, sf001).raw_transactions
     assert silver.fact_transactions(raw, parts=3).rdd.getNumPartitions() == 3
+
+
+def test_keyed_fact_is_bucketed_as_its_baskets_were_dealt_out(spark, sf001, scratch):
+    fact = silver.fact_transactions(Tables(spark, sf001).raw_transactions, parts=3)
+    tables.rebuild_with_keys(spark, {"fact_transactions": fact}, silver.SILVER_KEYS, "dealt_keyed", f"{scratch}/dealt.db", dealt={"fact_transactions": 3})
+    stored = spark.table("dealt_keyed.fact_transactions")
+    assert len(stored.inputFiles()) == 3
+    assert "Exchange" not in plan_text(stored.groupBy("tx_id", "line_no").count())
